@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salestats.functions.distributions import mann_whitney_p_col
 from salestats.functions.expressions import trim_unicode
-from salestats.operators.ranks import exact_quantiles, midranks
+from salestats.operators.ranks import midranks, quantiles
 
 
 def valid_rows(df: DataFrame, units: str = "units", amount: str = "amount") -> DataFrame:
@@ -49,7 +49,7 @@ def channel_mapping(df: DataFrame, col: str = "channel") -> DataFrame:
 
 def column_median(df: DataFrame, col: str) -> DataFrame:
     """One-row DataFrame with the exact median of the non-null values of ``col``."""
-    return exact_quantiles(df, col, [0.5], ["median"]).select("median")
+    return quantiles(df, col, [0.5], ["median"]).select("median")
 
 
 def median_value(df: DataFrame, col: str) -> float | None:

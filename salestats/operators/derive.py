@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salestats.functions.expressions import round_half_even
-from salestats.operators.ranks import exact_quantiles
+from salestats.operators.ranks import quantiles
 
 MEASURES = ["units", "discount", "amount", "amount_per_unit", "age", "purchase_frequency"]
 
@@ -54,7 +54,7 @@ def with_purchase_frequency(df: DataFrame, customer: str = "customer_id",
 def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Long table (measure, q1, q3, lower_fence, upper_fence) of Tukey fences."""
     long = unpivot_measures(df, columns)
-    q = exact_quantiles(long, "value", [0.25, 0.75], ["q1", "q3"], by=["measure"])
+    q = quantiles(long, "value", [0.25, 0.75], ["q1", "q3"], by=["measure"])
     iqr = F.col("q3") - F.col("q1")
     return q.select("measure", "q1", "q3",
                     (F.col("q1") - F.lit(k) * iqr).alias("lower_fence"),
@@ -108,7 +108,7 @@ def standardize_stats(df: DataFrame, columns: Sequence[str] = tuple(MEASURES)) -
     are collected (one number per measure) and applied as literals.
     """
     long = unpivot_measures(df, columns)
-    med_rows = exact_quantiles(long, "value", [0.5], ["median"], by=["measure"]).collect()
+    med_rows = quantiles(long, "value", [0.5], ["median"], by=["measure"]).collect()
     medians = {r["measure"]: r["median"] for r in med_rows}
     filled = []
     for c in columns:

@@ -58,7 +58,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`describe` of several columns at once, one row per measure."""
     long = unpivot_measures(df, columns)
     # Each measure is a whole column, so its quantiles use the distributed counts.
-    return describe(long, "value", by=["measure"], method="counts")
+    return describe(long, "value", by=["measure"], method="auto")
 
 
 PROFILE_PROBS = [0.05, 0.25, 0.5, 0.75, 0.95]
@@ -98,7 +98,7 @@ def histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     the maximum.  Empty bins are listed.  Returns (measure, bin, lower, upper, n).
     """
     long = unpivot_measures(df, columns).where(F.col("value").isNotNull())
-    q = quantiles(long, "value", [0.25, 0.75], ["q1", "q3"], by=["measure"], method="counts")
+    q = quantiles(long, "value", [0.25, 0.75], ["q1", "q3"], by=["measure"], method="auto")
     mm = long.groupBy("measure").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     spec = q.join(mm, on="measure")
     n = F.col("n").cast("double")

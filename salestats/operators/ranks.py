@@ -22,6 +22,21 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
 
+# Largest number of distinct values one key may have for its ranks or
+# quantiles to be computed inside a single task (a sorted window or Spark's
+# ``percentile`` buffer).  Above it the two-level distributed path is used.
+LOCAL_DISTINCT_LIMIT = 2_000_000
+
+
+def distinct_bound(df: DataFrame, value: str) -> int:
+    """Approximate number of distinct values of ``value`` over the whole table.
+
+    It bounds the distinct values of any single key; one small aggregate job
+    (HyperLogLog sketches merged across partitions).
+    """
+    row = df.agg(F.approx_count_distinct(value, 0.02).alias("d")).first()
+    return int(row["d"] or 0)
+
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = (),
                  count_col: str = "ties") -> DataFrame:
@@ -60,6 +75,11 @@ def add_cumulative(counts: DataFrame, value: str, by: Sequence[str] = (),
     one aggregate each; the running sums themselves stay distributed.
     """
     by = list(by)
+    if n_buckets <= 1 or distinct_bound(counts, value) <= LOCAL_DISTINCT_LIMIT:
+        # Few distinct values: one window per key, no bucketing.
+        w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                              Window.currentRow)
+        return counts.withColumn("cum", F.sum(count_col).over(w).cast("bigint"))
     splits = split_points(counts, value, n_buckets)
     with_bucket = counts.withColumn("_b", _bucket_of(F.col(value).cast("double"), splits))
     within = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(
@@ -155,11 +175,13 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence
     values of a key.  ``method="aggregate"`` uses Spark's ``percentile``
     aggregate, whose buffer holds the distinct values of one key; it needs
     fewer shuffles and suits many keys with bounded distinct values each.
-    ``auto`` uses counts for a whole-table answer and the aggregate per key.
+    ``auto`` checks the number of distinct values first and uses the
+    aggregate when it is below :data:`LOCAL_DISTINCT_LIMIT`.
     """
     by = list(by)
     if method == "auto":
-        method = "aggregate" if by else "counts"
+        small = distinct_bound(df, value) <= LOCAL_DISTINCT_LIMIT
+        method = "aggregate" if small else "counts"
     if method == "counts":
         return exact_quantiles(df, value, probs, names, by=by)
     rows = df.where(F.col(value).isNotNull())
