@@ -221,3 +221,38 @@ def exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the jobs above that plain SQL can state.
+def _prepared_cte() -> str:
+    from salestats.plans.prepare import PREPARED_ROWS_SQL
+    return PREPARED_ROWS_SQL
+
+
+CUSTOMER_ROLLUP_SQL = f"""
+WITH p AS ({_prepared_cte()})
+SELECT customer_id, CAST(count(*) AS BIGINT) AS n_lines, avg(discount) AS mean_discount,
+       CAST(count(sold_at) AS BIGINT) AS purchase_frequency
+FROM p WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+CHANNEL_STORE_CROSSTAB_SQL = f"""
+WITH p AS ({_prepared_cte()}),
+c AS (SELECT channel, store_id, count(*) AS n FROM p
+      WHERE channel IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL)
+SELECT channel, store_id, CAST(n AS BIGINT) AS n,
+       CAST(sum(n) OVER (PARTITION BY channel) AS BIGINT) AS channel_total,
+       CAST(sum(n) OVER (PARTITION BY store_id) AS BIGINT) AS store_total,
+       CAST(sum(n) OVER () AS BIGINT) AS grand_total
+FROM c
+"""
+
+AMOUNT_MIDRANKS_SQL = f"""
+WITH p AS ({_prepared_cte()}),
+c AS (SELECT amount, count(*) AS ties FROM p WHERE amount IS NOT NULL GROUP BY amount)
+SELECT amount, CAST(ties AS BIGINT) AS ties,
+       CAST(sum(ties) OVER (ORDER BY amount) AS BIGINT) AS cum,
+       sum(ties) OVER (ORDER BY amount) - (ties - 1) / 2.0 AS midrank,
+       CAST(ties AS DOUBLE) * ties * ties - ties AS tie_term
+FROM c
+"""

@@ -306,3 +306,19 @@ def regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in reg.coefficient_table(m.fit, m.ssr).itertuples():
         rows.append(("coefficient", r.term, float(r.coef), None if pd.isna(r.p_value) else str(r.p_value)))
     return spark.createDataFrame(rows, "section string, name string, value double, label string")
+
+
+def _prepared_cte() -> str:
+    from salestats.plans.prepare import PREPARED_ROWS_SQL
+    return PREPARED_ROWS_SQL
+
+
+# Reference SQL (DuckDB) for the store levels and their modelling bucket.
+TOP_STORE_BUCKET_SQL = f"""
+WITH p AS ({_prepared_cte()}),
+c AS (SELECT coalesce(CAST(store_id AS VARCHAR), '<NA>') AS store_level, count(*) AS n FROM p GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY n DESC, store_level) AS rank FROM c)
+SELECT store_level, CAST(n AS BIGINT) AS n, CAST(rank AS BIGINT) AS rank,
+       CASE WHEN rank <= 10 THEN store_level ELSE 'OTRO' END AS bucket
+FROM r
+"""

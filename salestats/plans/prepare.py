@@ -236,3 +236,84 @@ def cleaning_steps(spark: SparkSession, base_dir: str) -> DataFrame:
     return (out.withColumn("rows_in", F.lag("rows_out").over(w))
             .withColumn("removed", F.col("rows_in") - F.col("rows_out"))
             .select("order", "step", "rows_in", "rows_out", "removed"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their own names),
+# stating independently what the jobs above return.
+
+# Unicode white space as trimmed from channel codes, in RE2 syntax.
+UNICODE_SPACE_RE2 = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
+
+VALID_ROWS_SQL = "SELECT * FROM ticket_lines WHERE units > 0 AND amount > 0"
+
+LINE_COPIES_SQL = """
+SELECT line_id, sold_at, channel, sku, product, units, discount, amount, receipt_id, store_id,
+       customer_id, national_id, first_names, last_names, birth_date, gender, loaded_at,
+       CAST(count(*) AS BIGINT) AS copies
+FROM ticket_lines GROUP BY ALL
+"""
+
+CHANNEL_SPELLINGS_SQL = f"""
+SELECT channel AS raw_channel,
+       upper(regexp_replace(channel, '^{UNICODE_SPACE_RE2}+|{UNICODE_SPACE_RE2}+$', '', 'g')) AS channel,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM ticket_lines GROUP BY 1
+"""
+
+DISTINCT_VALID_SQL = "SELECT DISTINCT * FROM ticket_lines WHERE units > 0 AND amount > 0"
+
+# Prepared rows without their derived columns: distinct valid lines, canonical
+# channel, median-filled discount, birth date present.
+PREPARED_ROWS_SQL = f"""
+WITH v AS ({DISTINCT_VALID_SQL}),
+m AS (SELECT quantile_cont(discount, 0.5) AS med FROM v)
+SELECT v.* REPLACE (
+         upper(regexp_replace(channel, '^{UNICODE_SPACE_RE2}+|{UNICODE_SPACE_RE2}+$', '', 'g')) AS channel,
+         coalesce(discount, m.med) AS discount)
+FROM v, m WHERE birth_date IS NOT NULL
+"""
+
+AMOUNT_PER_UNIT_SQL = """
+SELECT line_id, loaded_at, CASE WHEN units > 0 THEN amount / units END AS amount_per_unit
+FROM (SELECT DISTINCT * FROM ticket_lines)
+"""
+
+AGE_AT_SALE_SQL = """
+WITH d AS (
+  SELECT line_id, loaded_at,
+         round_even(date_diff('day', birth_date, CAST(sold_at AS DATE)) / 365.25 * 10.0, 0) / 10.0 AS a
+  FROM (SELECT DISTINCT * FROM ticket_lines))
+SELECT line_id, loaded_at, CASE WHEN a BETWEEN 0 AND 120 THEN a END AS age FROM d
+"""
+
+DISCOUNT_IMPUTATION_SQL = f"""
+WITH v AS ({DISTINCT_VALID_SQL}), m AS (SELECT quantile_cont(discount, 0.5) AS med FROM v)
+SELECT line_id, loaded_at, coalesce(discount, m.med) AS discount, discount IS NULL AS imputed FROM v, m
+"""
+
+LINES_WITH_BIRTH_DATE_SQL = f"SELECT * FROM ({DISTINCT_VALID_SQL}) WHERE birth_date IS NOT NULL"
+
+PURCHASE_FREQUENCY_SQL = f"""
+SELECT customer_id, CAST(count(sold_at) AS BIGINT) AS purchase_frequency
+FROM ({LINES_WITH_BIRTH_DATE_SQL}) WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+OUTLIER_SUMMARY_SQL = f"""
+WITH p AS ({PREPARED_ROWS_SQL}),
+q AS (SELECT quantile_cont(amount, 0.25) AS a1, quantile_cont(amount, 0.75) AS a3,
+             quantile_cont(discount, 0.25) AS d1, quantile_cont(discount, 0.75) AS d3,
+             count(*) AS n FROM p),
+f AS (SELECT *, a1 - 1.5 * (a3 - a1) AS alo, a3 + 1.5 * (a3 - a1) AS ahi,
+                d1 - 1.5 * (d3 - d1) AS dlo, d3 + 1.5 * (d3 - d1) AS dhi FROM q),
+c AS (SELECT count(*) FILTER (WHERE amount < alo OR amount > ahi) AS na,
+             count(*) FILTER (WHERE discount < dlo OR discount > dhi) AS nd,
+             count(*) FILTER (WHERE amount < alo OR amount > ahi OR discount < dlo OR discount > dhi) AS nany
+      FROM p, f)
+SELECT 'amount' AS measure, a1 AS q1, a3 AS q3, alo AS lower_fence, ahi AS upper_fence,
+       CAST(na AS BIGINT) AS n_outliers, 100.0 * na / n AS pct_outliers FROM f, c
+UNION ALL
+SELECT 'discount', d1, d3, dlo, dhi, CAST(nd AS BIGINT), 100.0 * nd / n FROM f, c
+UNION ALL
+SELECT 'any', NULL, NULL, NULL, NULL, CAST(nany AS BIGINT), 100.0 * nany / n FROM f, c
+"""

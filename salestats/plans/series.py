@@ -126,3 +126,16 @@ def daily_series_report(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("adf_p_value") < ALPHA).alias("stationary_adf"), "kpss_lags", "kpss_stat",
         "kpss_p_value", (F.col("kpss_p_value") > ALPHA).alias("stationary_kpss"),
         "trend_strength", "seasonal_strength", "peak_lag", "peak_acf", "acf_lag7")
+
+
+def _prepared_cte() -> str:
+    from salestats.plans.prepare import PREPARED_ROWS_SQL
+    return PREPARED_ROWS_SQL
+
+
+# Reference SQL (DuckDB) for the daily totals.
+DAILY_TOTALS_SQL = f"""
+WITH p AS ({_prepared_cte()})
+SELECT CAST(sold_at AS DATE) AS day, sum(amount) AS total_amount, CAST(count(*) AS BIGINT) AS n_lines
+FROM p WHERE sold_at IS NOT NULL GROUP BY 1
+"""
