@@ -28,14 +28,20 @@ DEFAULT_BUCKETS = 64
 LOCAL_DISTINCT_LIMIT = 2_000_000
 
 
+_DISTINCT_BOUNDS: dict[tuple[int, str], int] = {}
+
+
 def distinct_bound(df: DataFrame, value: str) -> int:
     """Approximate number of distinct values of ``value`` over the whole table.
 
     It bounds the distinct values of any single key; one small aggregate job
-    (HyperLogLog sketches merged across partitions).
+    (HyperLogLog sketches merged across partitions), remembered per plan.
     """
-    row = df.agg(F.approx_count_distinct(value, 0.02).alias("d")).first()
-    return int(row["d"] or 0)
+    key = (df.semanticHash(), value)
+    if key not in _DISTINCT_BOUNDS:
+        row = df.agg(F.approx_count_distinct(value, 0.02).alias("d")).first()
+        _DISTINCT_BOUNDS[key] = int(row["d"] or 0)
+    return _DISTINCT_BOUNDS[key]
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = (),
