@@ -17,7 +17,7 @@ from salestats.functions.distributions import (
     corr_p_col,
     mann_whitney_p_col,
 )
-from salestats.operators.ranks import midranks
+from salestats.operators.ranks import LOCAL_DISTINCT_LIMIT, distinct_bounds, midranks, value_counts
 
 
 def mann_whitney(df: DataFrame, value: str, is_a: Column, by: Sequence[str] = (),
@@ -129,36 +129,58 @@ def kruskal_wallis(df: DataFrame, value: str, group: str, by: Sequence[str] = ()
                       F.coalesce("n_excluded", F.lit(0)).cast("bigint").alias("n_excluded"))
 
 
+# Largest rank table (distinct values of one column over all keys) joined to
+# the rows by broadcast; larger ones are joined to the pair counts by shuffle.
+BROADCAST_RANKS_LIMIT = 1_000_000
+
+
 def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Spearman's rho (Pearson of midranks) per key, over rows where both are non-null.
 
-    Rows are first counted per distinct (x, y) pair; each column is ranked on
-    its own value-count table and the ranks are joined to the pair table, so
-    the only join is between aggregated tables.  Returns (by..., n, rho,
-    p_value); rho is null for n < 3 or a constant column.
+    Each column is ranked on its own value-count table.  When both rank
+    tables are small (their distinct count is checked first) they are
+    broadcast to the rows and the Pearson coefficient of the two rank columns
+    comes from Spark's co-moment aggregates, with no shuffle of rows.
+    Otherwise rows are first counted per distinct (x, y) pair and the ranks
+    are joined to that pair table.  Returns (by..., n, rho, p_value); rho is
+    null for n < 3 or a constant column.
     """
     by = list(by)
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    pairs = rows.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_c"))
-    rx = midranks(pairs.groupBy(*by, "_x").agg(F.sum("_c").alias("ties")), "_x", by) \
-        .select(*by, "_x", F.col("midrank").alias("_rx"))
-    ry = midranks(pairs.groupBy(*by, "_y").agg(F.sum("_c").alias("ties")), "_y", by) \
-        .select(*by, "_y", F.col("midrank").alias("_ry"))
-    j = pairs.join(rx, on=[*by, "_x"]).join(ry, on=[*by, "_y"])
-    agg = j.groupBy(*by).agg(
-        F.sum("_c").alias("n"),
-        F.sum(F.col("_c") * F.col("_rx")).alias("_sx"),
-        F.sum(F.col("_c") * F.col("_ry")).alias("_sy"),
-        F.sum(F.col("_c") * F.col("_rx") * F.col("_rx")).alias("_sxx"),
-        F.sum(F.col("_c") * F.col("_ry") * F.col("_ry")).alias("_syy"),
-        F.sum(F.col("_c") * F.col("_rx") * F.col("_ry")).alias("_sxy"))
-    n = F.col("n").cast("double")
-    cov = F.col("_sxy") - F.col("_sx") * F.col("_sy") / n
-    vx = F.col("_sxx") - F.col("_sx") * F.col("_sx") / n
-    vy = F.col("_syy") - F.col("_sy") * F.col("_sy") / n
-    rho = F.when((F.col("n") >= 3) & (vx > 1e-9 * F.abs(F.col("_sxx"))) & (vy > 1e-9 * F.abs(F.col("_syy"))),
-                 F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
+    cx = value_counts(rows, "_x", by)
+    cy = value_counts(rows, "_y", by)
+    bounds = distinct_bounds(rows, ["_x", "_y"])
+    small = max(bounds.values()) <= BROADCAST_RANKS_LIMIT
+    rx = midranks(cx, "_x", by, local=bounds["_x"] <= LOCAL_DISTINCT_LIMIT).select(
+        *by, "_x", F.col("midrank").alias("_rx"))
+    ry = midranks(cy, "_y", by, local=bounds["_y"] <= LOCAL_DISTINCT_LIMIT).select(
+        *by, "_y", F.col("midrank").alias("_ry"))
+    if small:
+        j = rows.join(F.broadcast(rx), on=[*by, "_x"]).join(F.broadcast(ry), on=[*by, "_y"])
+        agg = j.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.regr_sxy("_ry", "_rx").alias("_sxy"), F.regr_sxx("_ry", "_rx").alias("_sxx"),
+            F.regr_syy("_ry", "_rx").alias("_syy"))
+        cov, vx, vy = F.col("_sxy"), F.col("_sxx"), F.col("_syy")
+        scale_x = scale_y = F.lit(1.0)
+    else:
+        pairs = rows.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_c"))
+        j = pairs.join(rx, on=[*by, "_x"]).join(ry, on=[*by, "_y"])
+        agg = j.groupBy(*by).agg(
+            F.sum("_c").alias("n"),
+            F.sum(F.col("_c") * F.col("_rx")).alias("_sx"),
+            F.sum(F.col("_c") * F.col("_ry")).alias("_sy"),
+            F.sum(F.col("_c") * F.col("_rx") * F.col("_rx")).alias("_sxx"),
+            F.sum(F.col("_c") * F.col("_ry") * F.col("_ry")).alias("_syy"),
+            F.sum(F.col("_c") * F.col("_rx") * F.col("_ry")).alias("_sxy"))
+        n = F.col("n").cast("double")
+        cov = F.col("_sxy") - F.col("_sx") * F.col("_sy") / n
+        vx = F.col("_sxx") - F.col("_sx") * F.col("_sx") / n
+        vy = F.col("_syy") - F.col("_sy") * F.col("_sy") / n
+        scale_x, scale_y = F.abs(F.col("_sxx")), F.abs(F.col("_syy"))
+    ok = (F.col("n") >= 3) & (vx > F.lit(1e-9) * scale_x) & (vy > F.lit(1e-9) * scale_y)
+    rho = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
     out = agg.withColumn("rho", rho)
     out = out.withColumn("p_value", F.when(F.col("rho").isNotNull(), corr_p_col("rho", "n")))
     return out.select(*by, F.col("n").cast("bigint"), "rho", "p_value")
@@ -182,3 +204,55 @@ def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
                                      F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))))
     out = out.withColumn("p_value", F.when(F.col("r").isNotNull(), corr_p_col("r", "n")))
     return out.select(*by, F.col("n").cast("bigint"), "r", "p_value")
+
+
+def _with_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_r_<c>``, the midrank of each column within ``df`` (whose rows have
+    no nulls in those columns).  Small rank tables are broadcast to the rows."""
+    bounds = distinct_bounds(df, list(columns))
+    out = df
+    for c in columns:
+        ranks = midranks(value_counts(df, c), c, local=bounds[c] <= LOCAL_DISTINCT_LIMIT).select(
+            c, F.col("midrank").alias(f"_r_{c}"))
+        side = F.broadcast(ranks) if bounds[c] <= BROADCAST_RANKS_LIMIT else ranks
+        out = out.join(side, on=c, how="inner")
+    return out
+
+
+def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Spearman's rho for each column pair over the rows where both are non-null.
+
+    Pairs whose columns have the same nullable columns among them share one row
+    subset, so the columns are ranked once per subset instead of once per pair
+    (a table whose columns have no nulls is ranked once for all its pairs).
+    Returns (col_a, col_b, n, rho, p_value).
+    """
+    columns = sorted({c for p in pairs for c in p})
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
+    nullable = {c for c in columns if nulls[c]}
+    groups: dict[frozenset, list[tuple[str, str]]] = {}
+    for a, b in pairs:
+        groups.setdefault(frozenset({a, b} & nullable), []).append((a, b))
+    spark = df.sparkSession
+    parts = []
+    for needed, group_pairs in groups.items():
+        cols = sorted({c for p in group_pairs for c in p})
+        subset = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+        for c in needed:
+            subset = subset.where(F.col(c).isNotNull())
+        ranked = _with_ranks(subset, cols)
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for i, (a, b) in enumerate(group_pairs):
+            ra, rb = F.col(f"_r_{a}"), F.col(f"_r_{b}")
+            aggs += [F.regr_sxy(rb, ra).alias(f"sxy{i}"), F.regr_sxx(rb, ra).alias(f"sxx{i}"),
+                     F.regr_syy(rb, ra).alias(f"syy{i}")]
+        row = ranked.agg(*aggs).first()
+        for i, (a, b) in enumerate(group_pairs):
+            sxy, sxx, syy = row[f"sxy{i}"], row[f"sxx{i}"], row[f"syy{i}"]
+            n = int(row["n"] or 0)
+            rho = None
+            if n >= 3 and sxx and syy and sxx > 0 and syy > 0:
+                rho = max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
+            parts.append((a, b, n, rho))
+    out = spark.createDataFrame(parts, "col_a string, col_b string, n bigint, rho double")
+    return out.withColumn("p_value", F.when(F.col("rho").isNotNull(), corr_p_col("rho", "n")))

@@ -71,8 +71,20 @@ def _bucket_of(value: Column, splits: list[float]) -> Column:
     return F.size(F.filter(arr, lambda s: s <= value))
 
 
+def distinct_bounds(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """:func:`distinct_bound` of several columns from one aggregate job."""
+    key = df.semanticHash()
+    missing = [c for c in columns if (key, c) not in _DISTINCT_BOUNDS]
+    if missing:
+        row = df.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in missing]).first()
+        for c in missing:
+            _DISTINCT_BOUNDS[(key, c)] = int(row[c] or 0)
+    return {c: _DISTINCT_BOUNDS[(key, c)] for c in columns}
+
+
 def add_cumulative(counts: DataFrame, value: str, by: Sequence[str] = (),
-                   count_col: str = "ties", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   count_col: str = "ties", n_buckets: int = DEFAULT_BUCKETS,
+                   local: bool | None = None) -> DataFrame:
     """Add ``cum``: the number of rows of the key with a value at or below this one.
 
     ``counts`` must hold one row per (by..., value).  The result keeps every
@@ -81,7 +93,9 @@ def add_cumulative(counts: DataFrame, value: str, by: Sequence[str] = (),
     one aggregate each; the running sums themselves stay distributed.
     """
     by = list(by)
-    if n_buckets <= 1 or distinct_bound(counts, value) <= LOCAL_DISTINCT_LIMIT:
+    if local is None:
+        local = n_buckets <= 1 or distinct_bound(counts, value) <= LOCAL_DISTINCT_LIMIT
+    if local:
         # Few distinct values: one window per key, no bucketing.
         w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding,
                                                               Window.currentRow)
@@ -112,7 +126,8 @@ def add_cumulative(counts: DataFrame, value: str, by: Sequence[str] = (),
 
 
 def midranks(counts: DataFrame, value: str, by: Sequence[str] = (),
-             count_col: str = "ties", n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+             count_col: str = "ties", n_buckets: int = DEFAULT_BUCKETS,
+             local: bool | None = None) -> DataFrame:
     """Add ``cum``, ``midrank`` and ``tie_term`` to a value-count table.
 
     midrank = cum - (ties - 1) / 2 is the average of the 1-based ascending
@@ -120,7 +135,7 @@ def midranks(counts: DataFrame, value: str, by: Sequence[str] = (),
     the cube overflows a bigint on large tables).
     """
     t = F.col(count_col).cast("double")
-    return (add_cumulative(counts, value, by, count_col, n_buckets)
+    return (add_cumulative(counts, value, by, count_col, n_buckets, local)
             .withColumn("midrank", F.col("cum").cast("double") - (t - 1.0) / 2.0)
             .withColumn("tie_term", t * t * t - t))
 

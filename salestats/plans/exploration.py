@@ -142,14 +142,7 @@ def pearson_pairs_of(rows: DataFrame, columns=tuple(MEASURES)) -> DataFrame:
 
 def spearman_pairs_of(rows: DataFrame, columns=tuple(MEASURES)) -> DataFrame:
     """Spearman rho of every column pair, ranks taken within each pair's complete rows."""
-    parts = []
-    for a, b in _pairs(list(columns)):
-        parts.append(rows.select(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    return rank_tests.spearman(long, "x", "y", ["col_a", "col_b"])
+    return rank_tests.spearman_pairs(rows, _pairs(list(columns)))
 
 
 def pearson_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

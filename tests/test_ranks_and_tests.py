@@ -95,3 +95,22 @@ def test_describe_and_profile_known_answers(spark):
     assert g["kurtosis"] == pytest.approx(-0.212, abs=1e-3)
     const = describe(spark.createDataFrame([(1.0,)] * 5, "x double"), "x").first()
     assert const["skew"] == 0.0 and const["kurtosis"] == 0.0
+
+
+def test_spearman_pairs_equals_each_pair_alone(spark):
+    rng = np.random.default_rng(9)
+    n = 400
+    a = rng.integers(0, 30, n).astype(float)
+    b = rng.normal(size=n).round(2)
+    c = np.where(rng.random(n) < 0.2, np.nan, rng.integers(0, 5, n).astype(float))
+    d = np.where(rng.random(n) < 0.1, np.nan, a + rng.normal(size=n))
+    rows = [tuple(None if np.isnan(v) else float(v) for v in r) for r in zip(a, b, c, d)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    pairs = [("a", "b"), ("a", "c"), ("b", "d"), ("c", "d")]
+    got = {(r["col_a"], r["col_b"]): (r["n"], r["rho"]) for r in rank_tests.spearman_pairs(df, pairs).collect()}
+    for x, y in pairs:
+        one = rank_tests.spearman(df, x, y).first()
+        sub = pd.DataFrame({"x": [r[x] for r in df.collect()], "y": [r[y] for r in df.collect()]}).dropna()
+        assert got[(x, y)][0] == one["n"] == len(sub)
+        assert got[(x, y)][1] == pytest.approx(one["rho"], abs=1e-12)
+        assert got[(x, y)][1] == pytest.approx(sub["x"].rank().corr(sub["y"].rank()), abs=1e-12)
