@@ -82,7 +82,8 @@ def prepare_sales(lines: DataFrame, persist: bool = True) -> Prepared:
     return Prepared(table=table, fences=fences, scaling=scaling)
 
 
-PREPARED_COLUMNS = (TICKET_LINE_COLUMNS
+PREPARED_COLUMNS = (["line_id", "loaded_at"]
+                    + [c for c in TICKET_LINE_COLUMNS if c not in ("line_id", "loaded_at")]
                     + ["amount_per_unit", "age", "purchase_frequency", "is_outlier"]
                     + [f"{m}_z" for m in derive.MEASURES])
 
