@@ -96,3 +96,16 @@ def test_timestamp_forms(spark):
     # -03:00 is Santiago summer time, so the wall clock stays the same.
     assert got[2] == dt.datetime(2024, 1, 2, 1, 0)
     assert got[3:] == [None, None, None, None]
+
+
+def test_csv_files_on_storage_are_read_like_export_lines(spark, tmp_path):
+    # Made-up CSV file in Latin-1, with CRLF line ends and a final newline.
+    header = "FECHA;CANAL;SKU;PRODUCTO;UNIDADES;PORCENTAJE DESCUENTO;MONTO APLICADO;BOLETA;LOCAL;" \
+             "CODIGO CLIENTE;RUN CLIENTE;NOMBRES;APELLIDOS;FECHA NACIMIENTO;GENERO"
+    rows = ["2024-01-02 10:00:00;POS;001;Crema;1;0.1;1000;1;12;c1;r1;Ana;Muñoz;1990-01-31;2",
+            "2024-01-02 11:00:00;WEB;002;Jarabe;0;0.1;1000;2;12;c1;r1;Ana;Muñoz;1990-01-31;2"]
+    (tmp_path / "a.csv").write_bytes(("\r\n".join([header, *rows]) + "\r\n").encode("latin-1"))
+    lines = exports.lines_of_files(spark, str(tmp_path))
+    assert lines.count() == 3
+    got = exports.read_sales_csv(spark, str(tmp_path)).collect()
+    assert len(got) == 1 and got[0]["last_names"] == "Muñoz" and got[0]["line_no"] == 2
