@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestats.operators import cleaning, derive
-from salestats.sources.tables import TICKET_LINE_COLUMNS, ticket_lines
+from salestats.sources.tables import TICKET_LINE_COLUMNS, TICKET_LINE_COPY_KEY, ticket_lines
 
 OUTLIER_COLUMNS = ("amount", "discount")
 
@@ -171,15 +171,20 @@ def lines_with_birth_date(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.drop_missing(distinct_valid_lines(spark, base_dir), ["birth_date"])
 
 
+def _distinct_projection(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    # Copies share the copy key, so distinct (key, columns) rows are the distinct lines.
+    return cleaning.dedup_rows(ticket_lines(spark, base_dir).select(*TICKET_LINE_COPY_KEY, *columns))
+
+
 def amount_per_unit_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """amount / units for every distinct line of the table."""
-    rows = cleaning.dedup_rows(ticket_lines(spark, base_dir))
+    rows = _distinct_projection(spark, base_dir, ["units", "amount"])
     return derive.with_amount_per_unit(rows).select("line_id", "loaded_at", "amount_per_unit")
 
 
 def age_at_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer's age at the sale for every distinct line of the table."""
-    rows = cleaning.dedup_rows(ticket_lines(spark, base_dir))
+    rows = _distinct_projection(spark, base_dir, ["sold_at", "birth_date"])
     return derive.with_age(rows).select("line_id", "loaded_at", "age")
 
 

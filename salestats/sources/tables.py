@@ -32,6 +32,11 @@ TICKET_LINES_SCHEMA = T.StructType(
 
 TICKET_LINE_COLUMNS = [f.name for f in TICKET_LINES_SCHEMA.fields]
 
+# Rows of ticket_lines that agree on these columns are copies, equal in every
+# column.  A job that keeps only some columns can therefore de-duplicate on
+# the key plus those columns and shuffle far less than the whole row.
+TICKET_LINE_COPY_KEY = ["line_id", "loaded_at"]
+
 EXPORT_FILES_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
