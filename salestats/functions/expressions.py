@@ -54,3 +54,32 @@ def as_double(col: Column | str) -> Column:
 
 def cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
+
+
+# Coefficients of Hart's (1968) double-precision approximation of the standard
+# normal tail, as published by West (2005): numerator and denominator of the
+# rational function used below |x| < 7.07106781186547, highest order first.
+_HART_NUMERATOR = [3.52624965998911e-02, 0.700383064443688, 6.37396220353165, 33.912866078383,
+                   112.079291497871, 221.213596169931, 220.206867912376]
+_HART_DENOMINATOR = [8.83883476483184e-02, 1.75566716318264, 16.064177579207, 86.7807322029461,
+                     296.564248779674, 637.333633378831, 793.826512519948, 440.413735824752]
+
+
+def _horner(coefs: list[float], x: Column) -> Column:
+    acc = F.lit(coefs[0])
+    for c in coefs[1:]:
+        acc = acc * x + F.lit(c)
+    return acc
+
+
+def normal_cdf(x: Column) -> Column:
+    """Standard normal CDF as a built-in expression (relative error below 1e-11)."""
+    ax = F.abs(x)
+    e = F.exp(-ax * ax / 2.0)
+    central = e * _horner(_HART_NUMERATOR, ax) / _horner(_HART_DENOMINATOR, ax)
+    frac = ax + F.lit(0.65)
+    for k in (4.0, 3.0, 2.0, 1.0):
+        frac = ax + F.lit(k) / frac
+    far = e / frac / F.lit(2.506628274631)
+    tail = F.when(ax > 37, F.lit(0.0)).when(ax < 7.07106781186547, central).otherwise(far)
+    return F.when(x.isNull(), F.lit(None)).when(x > 0, F.lit(1.0) - tail).otherwise(tail)

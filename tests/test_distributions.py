@@ -73,3 +73,15 @@ def test_corr_p_value_limits():
     assert d.corr_p_value(0.0, 10) == pytest.approx(1.0)
     assert d.corr_p_value(0.5, 2) is None
     assert math.isclose(d.corr_p_value(0.3, 50), d.t_two_sided_p(0.3 * math.sqrt(48 / 0.91), 48))
+
+
+def test_jvm_normal_cdf_matches_erfc(spark):
+    from pyspark.sql import functions as F
+
+    from salestats.functions.expressions import normal_cdf
+    xs = [i / 8.0 for i in range(-320, 321)] + [-40.0, 40.0]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = [r["p"] for r in df.select(normal_cdf(F.col("x")).alias("p")).collect()]
+    for x, p in zip(xs, got):
+        want = 0.5 * math.erfc(-x / math.sqrt(2.0))
+        assert p == pytest.approx(want, rel=1e-11, abs=1e-300)
