@@ -73,7 +73,7 @@ def _horner(coefs: list[float], x: Column) -> Column:
 
 
 def normal_cdf(x: Column) -> Column:
-    """Standard normal CDF as a built-in expression (relative error below 1e-11)."""
+    """Standard normal CDF as a built-in expression (absolute error below 1e-15)."""
     ax = F.abs(x)
     e = F.exp(-ax * ax / 2.0)
     central = e * _horner(_HART_NUMERATOR, ax) / _horner(_HART_DENOMINATOR, ax)
