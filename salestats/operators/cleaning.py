@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salestats.functions.distributions import mann_whitney_p_col
 from salestats.functions.expressions import trim_unicode
-from salestats.operators.ranks import midranks, quantiles
+from salestats.operators.ranks import column_quantiles, midranks, quantiles
 
 
 def valid_rows(df: DataFrame, units: str = "units", amount: str = "amount") -> DataFrame:
@@ -54,8 +54,7 @@ def column_median(df: DataFrame, col: str) -> DataFrame:
 
 def median_value(df: DataFrame, col: str) -> float | None:
     """The exact median of ``col`` as a Python number (null when there are no values)."""
-    row = column_median(df, col).first()
-    return None if row is None else row["median"]
+    return column_quantiles(df, {col: [0.5]})[col][0]
 
 
 def impute_median(df: DataFrame, col: str, flag_col: str | None = None,

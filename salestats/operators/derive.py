@@ -101,15 +101,29 @@ def unpivot_measures(df: DataFrame, columns: Sequence[str], keys: Sequence[str]
     return df.selectExpr(f"{prefix}stack({len(columns)}, {stack}) as (measure, value)")
 
 
-def standardize_stats(df: DataFrame, columns: Sequence[str] = tuple(MEASURES)) -> DataFrame:
+def fences_from(quartiles: dict[str, Sequence[float | None]], spark, k: float = 1.5) -> DataFrame:
+    """Fence table (measure, q1, q3, lower_fence, upper_fence) from known quartiles."""
+    rows = []
+    for c, (q1, q3) in quartiles.items():
+        if q1 is None or q3 is None:
+            rows.append((c, q1, q3, None, None))
+        else:
+            rows.append((c, q1, q3, q1 - k * (q3 - q1), q3 + k * (q3 - q1)))
+    return spark.createDataFrame(
+        rows, "measure string, q1 double, q3 double, lower_fence double, upper_fence double")
+
+
+def standardize_stats(df: DataFrame, columns: Sequence[str] = tuple(MEASURES),
+                      medians: dict[str, float | None] | None = None) -> DataFrame:
     """Per measure: median, mean and population std of the median-filled values, and scale.
 
     scale is the std, or 1 when the std is 0 (a constant column).  The medians
     are collected (one number per measure) and applied as literals.
     """
-    long = unpivot_measures(df, columns)
-    med_rows = quantiles(long, "value", [0.5], ["median"], by=["measure"]).collect()
-    medians = {r["measure"]: r["median"] for r in med_rows}
+    if medians is None:
+        long = unpivot_measures(df, columns)
+        med_rows = quantiles(long, "value", [0.5], ["median"], by=["measure"]).collect()
+        medians = {r["measure"]: r["median"] for r in med_rows}
     filled = []
     for c in columns:
         m = medians.get(c)

@@ -210,3 +210,27 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence
     out = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), arr.alias("_q"))
     return out.select(*by, F.col("n").cast("bigint").alias("n"),
                       *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def column_quantiles(df: DataFrame, spec: dict[str, Sequence[float]]) -> dict[str, list[float | None]]:
+    """Exact linear quantiles of several columns at once: {column: [values]}.
+
+    One job checks the distinct counts of all columns; the columns with few
+    distinct values share one ``percentile`` aggregate, any others use the
+    distributed order statistics.  Nulls are ignored.
+    """
+    bounds = distinct_bounds(df, list(spec))
+    small = [c for c in spec if bounds[c] <= LOCAL_DISTINCT_LIMIT]
+    out: dict[str, list[float | None]] = {}
+    if small:
+        row = df.agg(*[F.percentile(F.col(c).cast("double"),
+                                    F.array(*[F.lit(float(p)) for p in spec[c]])).alias(c)
+                       for c in small]).first()
+        for c in small:
+            out[c] = list(row[c]) if row[c] is not None else [None] * len(spec[c])
+    for c in spec:
+        if c not in out:
+            names = [f"q{i}" for i in range(len(spec[c]))]
+            r = exact_quantiles(df, c, spec[c], names).first()
+            out[c] = [r[n] for n in names] if r is not None else [None] * len(spec[c])
+    return out

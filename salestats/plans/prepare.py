@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salestats.operators import cleaning, derive
+from salestats.operators.ranks import column_quantiles
 from salestats.sources.tables import TICKET_LINE_COLUMNS, TICKET_LINE_COPY_KEY, ticket_lines
 
 OUTLIER_COLUMNS = ("amount", "discount")
@@ -75,9 +76,16 @@ def prepare_sales(lines: DataFrame, persist: bool = True) -> Prepared:
         # Fences, medians and means all read this table; a lost block is
         # recomputed from lineage.
         base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    fences = small_table(derive.iqr_fences(base, OUTLIER_COLUMNS))
+    # Quartiles for the fences and medians for the scaling, from one aggregate.
+    # Rows are not removed by flagging, so both come from the same rows.
+    spec = {c: [0.5] for c in derive.MEASURES}
+    for c in OUTLIER_COLUMNS:
+        spec[c] = [0.25, 0.5, 0.75]
+    q = column_quantiles(base, spec)
+    fences = derive.fences_from({c: (q[c][0], q[c][2]) for c in OUTLIER_COLUMNS}, base.sparkSession)
     flagged = derive.flag_outliers(base, OUTLIER_COLUMNS, fences=fences)
-    scaling = derive.standardize_stats(flagged)
+    medians = {c: (q[c][1] if c in OUTLIER_COLUMNS else q[c][0]) for c in derive.MEASURES}
+    scaling = derive.standardize_stats(flagged, medians=medians)
     table = derive.add_z_scores(flagged, scaling)
     return Prepared(table=table, fences=fences, scaling=scaling)
 
