@@ -249,3 +249,32 @@ SELECT amount, CAST(ties AS BIGINT) AS ties,
        CAST(ties AS DOUBLE) * ties * ties - ties AS tie_term
 FROM c
 """
+
+
+def describe_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole-table description of the amount, once per channel."""
+    rows = prepared_sales(spark, base_dir).where(F.col("channel").isNotNull())
+    return desc.describe(rows, "amount", ["channel"])
+
+
+def receipt_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, units and amount of each receipt of the prepared sales.
+
+    Line-level tests treat the lines of one receipt as independent; this
+    table shows how many lines a receipt holds and what it totals.
+    """
+    rows = prepared_sales(spark, base_dir).where(F.col("receipt_id").isNotNull())
+    return rows.groupBy("receipt_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("amount").alias("total_amount"),
+        F.countDistinct("store_id").cast("bigint").alias("n_stores"))
+
+
+# Reference SQL (DuckDB) for the receipt totals.
+RECEIPT_TOTALS_SQL = f"""
+WITH p AS ({_prepared_cte()})
+SELECT receipt_id, CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(units) AS BIGINT) AS units,
+       sum(amount) AS total_amount, CAST(count(DISTINCT store_id) AS BIGINT) AS n_stores
+FROM p WHERE receipt_id IS NOT NULL GROUP BY 1
+"""
