@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salestats.functions.distributions import chi2_sf, f_sf, t_two_sided_p
+from salestats.operators.ranks import add_cumulative
 
 
 def _vec(cols: Sequence[str | Column]) -> list[Column]:
@@ -273,10 +274,21 @@ def ols_by_key(df: DataFrame, target: str, features: Sequence[str], by: Sequence
 
 def top_levels(df: DataFrame, col: str, k: int = 10, other: str = "OTRO",
                null_level: str = "<NA>") -> DataFrame:
-    """Levels of ``col`` as text, ranked by row count (ties by text), top k kept."""
+    """Levels of ``col`` as text, ranked by row count (ties by text), top k kept.
+
+    rank = (number of levels with a larger count) + (position among the levels
+    with the same count, by text).  The first term comes from the cumulative
+    counts of the distinct count values, the second from a window partitioned
+    by count, so no single task sorts every level.
+    """
     level = F.coalesce(F.col(col).cast("string"), F.lit(null_level))
     counts = df.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy(F.desc("n"), F.asc("level"))
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    by_count = counts.groupBy(F.negative("n").alias("_neg_n")).agg(F.count(F.lit(1)).alias("ties"))
+    before = add_cumulative(by_count, "_neg_n").select(
+        F.negative("_neg_n").alias("n"), (F.col("cum") - F.col("ties")).alias("_above"))
+    within = Window.partitionBy("n").orderBy("level")
+    ranked = (counts.join(before, on="n")
+              .withColumn("rank", (F.col("_above") + F.row_number().over(within)).cast("bigint"))
+              .drop("_above"))
     return ranked.withColumn("bucket", F.when(F.col("rank") <= k, F.col("level"))
                              .otherwise(F.lit(other)))
