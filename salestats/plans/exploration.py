@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from salestats.functions.distributions import chi2_sf_col, corr_p_col
 from salestats.operators import describe as desc
-from salestats.operators import normality, rank_tests
+from salestats.operators import normality, rank_tests, ranks
 from salestats.operators.derive import MEASURES, unpivot_measures
-from salestats.operators import ranks
-from salestats.plans.prepare import prepared_sales
+from salestats.plans.hypotheses import anova_by_channel
+from salestats.plans.prepare import PREPARED_ROWS_SQL, prepared_sales
 
 ALPHA = 0.05
 
@@ -184,7 +184,6 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long table of the exploration stage: descriptions, normality, correlations,
     channel-store chi-square and amount across channels."""
-    from salestats.plans.hypotheses import anova_by_channel
     prep = prepared_sales(spark, base_dir)
     d = describe_measures(spark, base_dir)
     stats = ["n", "mean", "median", "std", "skew", "kurtosis", "min", "p5", "p25", "p75", "p95", "max", "cv"]
@@ -217,20 +216,15 @@ def exploration_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above that plain SQL can state.
-def _prepared_cte() -> str:
-    from salestats.plans.prepare import PREPARED_ROWS_SQL
-    return PREPARED_ROWS_SQL
-
-
 CUSTOMER_ROLLUP_SQL = f"""
-WITH p AS ({_prepared_cte()})
+WITH p AS ({PREPARED_ROWS_SQL})
 SELECT customer_id, CAST(count(*) AS BIGINT) AS n_lines, avg(discount) AS mean_discount,
        CAST(count(sold_at) AS BIGINT) AS purchase_frequency
 FROM p WHERE customer_id IS NOT NULL GROUP BY 1
 """
 
 CHANNEL_STORE_CROSSTAB_SQL = f"""
-WITH p AS ({_prepared_cte()}),
+WITH p AS ({PREPARED_ROWS_SQL}),
 c AS (SELECT channel, store_id, count(*) AS n FROM p
       WHERE channel IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL)
 SELECT channel, store_id, CAST(n AS BIGINT) AS n,
@@ -241,7 +235,7 @@ FROM c
 """
 
 AMOUNT_MIDRANKS_SQL = f"""
-WITH p AS ({_prepared_cte()}),
+WITH p AS ({PREPARED_ROWS_SQL}),
 c AS (SELECT amount, count(*) AS ties FROM p WHERE amount IS NOT NULL GROUP BY amount)
 SELECT amount, CAST(ties AS BIGINT) AS ties,
        CAST(sum(ties) OVER (ORDER BY amount) AS BIGINT) AS cum,
@@ -273,7 +267,7 @@ def receipt_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the receipt totals.
 RECEIPT_TOTALS_SQL = f"""
-WITH p AS ({_prepared_cte()})
+WITH p AS ({PREPARED_ROWS_SQL})
 SELECT receipt_id, CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(units) AS BIGINT) AS units,
        sum(amount) AS total_amount, CAST(count(DISTINCT store_id) AS BIGINT) AS n_stores
 FROM p WHERE receipt_id IS NOT NULL GROUP BY 1

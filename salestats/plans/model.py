@@ -25,7 +25,7 @@ from salestats.operators.describe import binned_counts
 from salestats.operators.normality import shapiro_by_key
 from salestats.operators.ranks import add_cumulative, value_counts
 from salestats.operators.sampling import exact_split, sample_per_key
-from salestats.plans.prepare import prepared_sales, small_table
+from salestats.plans.prepare import PREPARED_ROWS_SQL, prepared_sales, small_table
 
 TRAIN_SHARE = 0.70
 SEED = 42
@@ -308,14 +308,9 @@ def regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "section string, name string, value double, label string")
 
 
-def _prepared_cte() -> str:
-    from salestats.plans.prepare import PREPARED_ROWS_SQL
-    return PREPARED_ROWS_SQL
-
-
 # Reference SQL (DuckDB) for the store levels and their modelling bucket.
 TOP_STORE_BUCKET_SQL = f"""
-WITH p AS ({_prepared_cte()}),
+WITH p AS ({PREPARED_ROWS_SQL}),
 c AS (SELECT coalesce(CAST(store_id AS VARCHAR), '<NA>') AS store_level, count(*) AS n FROM p GROUP BY 1),
 r AS (SELECT *, row_number() OVER (ORDER BY n DESC, store_level) AS rank FROM c)
 SELECT store_level, CAST(n AS BIGINT) AS n, CAST(rank AS BIGINT) AS rank,

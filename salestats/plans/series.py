@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestats.operators import timeseries as ts
-from salestats.plans.prepare import prepared_sales
+from salestats.operators.rank_tests import one_row
+from salestats.plans.prepare import PREPARED_ROWS_SQL, prepared_sales
 
 ALPHA = 0.05
 
@@ -82,7 +83,6 @@ def daily_pacf(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def acf_peak(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lag of the strongest autocorrelation and the lag-7 value."""
-    from salestats.operators.rank_tests import one_row
     return one_row(ts.acf_peak(ts.acf(_series(spark, base_dir)))).select(
         "peak_lag", "peak_acf", "acf_lag7")
 
@@ -113,7 +113,6 @@ def channel_component_strength(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_series_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row on the daily series: length, mean, ADF, KPSS, STL strengths, ACF peak."""
-    from salestats.operators.rank_tests import one_row
     series = _series(spark, base_dir)
     summary = ts.series_summary(series)
     tests = ts.stationarity(series).drop("n_days")
@@ -128,14 +127,9 @@ def daily_series_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "trend_strength", "seasonal_strength", "peak_lag", "peak_acf", "acf_lag7")
 
 
-def _prepared_cte() -> str:
-    from salestats.plans.prepare import PREPARED_ROWS_SQL
-    return PREPARED_ROWS_SQL
-
-
 # Reference SQL (DuckDB) for the daily totals.
 DAILY_TOTALS_SQL = f"""
-WITH p AS ({_prepared_cte()})
+WITH p AS ({PREPARED_ROWS_SQL})
 SELECT CAST(sold_at AS DATE) AS day, sum(amount) AS total_amount, CAST(count(*) AS BIGINT) AS n_lines
 FROM p WHERE sold_at IS NOT NULL GROUP BY 1
 """
