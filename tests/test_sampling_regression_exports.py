@@ -109,3 +109,14 @@ def test_csv_files_on_storage_are_read_like_export_lines(spark, tmp_path):
     assert lines.count() == 3
     got = exports.read_sales_csv(spark, str(tmp_path)).collect()
     assert len(got) == 1 and got[0]["last_names"] == "Muñoz" and got[0]["line_no"] == 2
+
+
+def test_alias_table_draws_in_proportion_to_counts():
+    from salestats.operators.groups import alias_table, draw_indexes
+    counts = np.array([1, 5, 0, 14, 30])
+    prob, alias = alias_table(counts)
+    rng = np.random.default_rng(0)
+    draws = draw_indexes(rng, prob, alias, 500_000)
+    freq = np.bincount(draws, minlength=len(counts)) / len(draws)
+    assert freq == pytest.approx(counts / counts.sum(), abs=3e-3)
+    assert freq[2] == 0.0
