@@ -10,7 +10,9 @@ value with no partition column would run in a single task, so the prefix sum
 is taken in two levels: values are cut into ``n_buckets`` ranges by
 approximate quantiles of the distinct values, each bucket gets a running sum
 inside its own window partition, and a small table of bucket totals supplies
-each bucket's offset.  Nothing is collected to the driver.
+each bucket's offset.  Only bounded lists (at most ``n_buckets`` cut points and
+bucket offsets) reach the Spark driver.  When a check of the distinct count
+shows few values per key, a single window per key replaces the two levels.
 """
 
 from __future__ import annotations

@@ -6,8 +6,9 @@ pooled as OTRO), first level of each in text order left out.  Columns that
 are almost perfectly correlated with an earlier one are pruned over all
 rows, 70% of the rows are drawn for training, and the fit runs on them.
 
-As in the analysis this follows, the fill-in median, the store ranking and
-the pruning are taken on all rows before the split.
+The fill-in median, the store ranking and the pruning are taken on all rows
+before the split, so they also see the test rows; the fit itself only sees
+the training rows.
 """
 
 from __future__ import annotations

@@ -12,7 +12,8 @@ Order of the steps, each a DataFrame transformation:
 8. add z-scores of the six measures.
 
 Every statistic needed by a later step (median, fences, means) is a small
-aggregate joined back by broadcast; rows never pass through the driver.
+aggregate whose few numbers are collected and applied as literals; rows
+never pass through the Spark driver.
 """
 
 from __future__ import annotations
