@@ -63,15 +63,17 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFra
 
 def flag_outliers(df: DataFrame, columns: Sequence[str] = ("amount", "discount"), k: float = 1.5,
                   fences: DataFrame | None = None, flag_col: str = "is_outlier",
-                  per_column_flags: bool = False) -> DataFrame:
+                  per_column_flags: bool = False,
+                  bounds: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
     """Flag rows strictly outside the fences on any of ``columns``; never null.
 
-    The fences are a handful of numbers, collected once and applied as
-    literals; no row is removed.
+    The fences are a handful of numbers, collected once (or given as
+    ``bounds``) and applied as literals; no row is removed.
     """
-    if fences is None:
-        fences = iqr_fences(df, columns, k)
-    bounds = {r["measure"]: (r["lower_fence"], r["upper_fence"]) for r in fences.collect()}
+    if bounds is None:
+        if fences is None:
+            fences = iqr_fences(df, columns, k)
+        bounds = {r["measure"]: (r["lower_fence"], r["upper_fence"]) for r in fences.collect()}
     out = df
     flags = []
     for c in columns:
@@ -113,6 +115,27 @@ def fences_from(quartiles: dict[str, Sequence[float | None]], spark, k: float =
         rows, "measure string, q1 double, q3 double, lower_fence double, upper_fence double")
 
 
+def standardize_values(df: DataFrame, columns: Sequence[str],
+                       medians: dict[str, float | None]) -> list[dict]:
+    """Per measure: median, mean and population std of the median-filled values, and scale."""
+    filled = []
+    for c in columns:
+        m = medians.get(c)
+        v = F.col(c).cast("double")
+        filled.append((F.coalesce(v, F.lit(float(m))) if m is not None else v).alias(c))
+    aggs = []
+    for c in columns:
+        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__std")]
+    row = df.select(*filled).agg(*aggs).first()
+    out = []
+    for c in columns:
+        std = row[f"{c}__std"]
+        scale = 1.0 if (std is None or std == 0) else float(std)
+        out.append({"measure": c, "median": medians.get(c), "mean": row[f"{c}__mean"], "std": std,
+                    "scale": scale})
+    return out
+
+
 def standardize_stats(df: DataFrame, columns: Sequence[str] = tuple(MEASURES),
                       medians: dict[str, float | None] | None = None) -> DataFrame:
     """Per measure: median, mean and population std of the median-filled values, and scale.
@@ -144,10 +167,14 @@ def standardize_stats(df: DataFrame, columns: Sequence[str] = tuple(MEASURES),
         data, "measure string, median double, mean double, std double, scale double")
 
 
-def add_z_scores(df: DataFrame, stats: DataFrame, columns: Sequence[str] = tuple(MEASURES),
+def add_z_scores(df: DataFrame, stats: DataFrame | list, columns: Sequence[str] = tuple(MEASURES),
                  suffix: str = "_z") -> DataFrame:
-    """Add ``<col>_z = (coalesce(col, median) - mean) / scale``; source columns keep their nulls."""
-    by_measure = {r["measure"]: r for r in stats.collect()}
+    """Add ``<col>_z = (coalesce(col, median) - mean) / scale``; source columns keep their nulls.
+
+    ``stats`` is the table of :func:`standardize_stats` or its collected rows.
+    """
+    rows = stats if isinstance(stats, list) else stats.collect()
+    by_measure = {r["measure"]: r for r in rows}
     out = df
     for c in columns:
         r = by_measure[c]

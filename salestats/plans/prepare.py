@@ -83,11 +83,19 @@ def prepare_sales(lines: DataFrame, persist: bool = True) -> Prepared:
     for c in OUTLIER_COLUMNS:
         spec[c] = [0.25, 0.5, 0.75]
     q = column_quantiles(base, spec)
-    fences = derive.fences_from({c: (q[c][0], q[c][2]) for c in OUTLIER_COLUMNS}, base.sparkSession)
-    flagged = derive.flag_outliers(base, OUTLIER_COLUMNS, fences=fences)
+    quartiles = {c: (q[c][0], q[c][2]) for c in OUTLIER_COLUMNS}
+    bounds = {}
+    for c, (q1, q3) in quartiles.items():
+        bounds[c] = (None, None) if q1 is None or q3 is None else (q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))
+    flagged = derive.flag_outliers(base, OUTLIER_COLUMNS, bounds=bounds)
     medians = {c: (q[c][1] if c in OUTLIER_COLUMNS else q[c][0]) for c in derive.MEASURES}
-    scaling = derive.standardize_stats(flagged, medians=medians)
-    table = derive.add_z_scores(flagged, scaling)
+    values = derive.standardize_values(flagged, derive.MEASURES, medians)
+    table = derive.add_z_scores(flagged, values)
+    spark = base.sparkSession
+    fences = derive.fences_from(quartiles, spark)
+    scaling = spark.createDataFrame(
+        [(v["measure"], v["median"], v["mean"], v["std"], v["scale"]) for v in values],
+        "measure string, median double, mean double, std double, scale double")
     return Prepared(table=table, fences=fences, scaling=scaling)
 
 
