@@ -89,3 +89,15 @@ def test_daily_autocorrelation(spark, case):
     acf = {r["lag"]: r["acf"] for r in series.daily_acf(spark, path).collect()}
     for k in (1, 7):
         assert _same(acf[k], float((e[:-k] * e[k:]).sum() / (e * e).sum()))
+
+
+def test_channel_pairs_match_pandas_ranks(spark, case):
+    path, p = case
+    rows = {(r["channel_a"], r["channel_b"]): r for r in hypotheses.channel_pair_comparisons(spark, path).collect()}
+    chans = sorted(p.channel.dropna().unique())
+    assert len(rows) == len(chans) * (len(chans) - 1) // 2
+    for (a, b), r in rows.items():
+        xa, xb = p[p.channel == a].amount, p[p.channel == b].amount
+        pooled = pd.concat([xa, xb]).rank()
+        u = pooled.iloc[:len(xa)].sum() - len(xa) * (len(xa) + 1) / 2
+        assert _same(r["u"], u) and r["n_a"] == len(xa) and r["n_b"] == len(xb)
