@@ -11,7 +11,7 @@ from salestats.operators import describe as desc
 from salestats.operators import normality, rank_tests, ranks
 from salestats.operators.derive import MEASURES, unpivot_measures
 from salestats.plans.hypotheses import anova_by_channel
-from salestats.plans.prepare import PREPARED_ROWS_SQL, prepared_sales
+from salestats.plans.prepare import PREPARED_DERIVED_SQL, PREPARED_ROWS_SQL, prepared_sales
 
 ALPHA = 0.05
 
@@ -272,3 +272,22 @@ SELECT receipt_id, CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(units) AS BIGIN
        sum(amount) AS total_amount, CAST(count(DISTINCT store_id) AS BIGINT) AS n_stores
 FROM p WHERE receipt_id IS NOT NULL GROUP BY 1
 """
+
+# Reference SQL (DuckDB) for the description of the six measures; DuckDB's
+# skewness and kurtosis are the bias-corrected G1 and excess G2.
+DESCRIBE_MEASURES_SQL = f"""
+WITH d AS ({PREPARED_DERIVED_SQL}),
+l AS (UNPIVOT (SELECT CAST(units AS DOUBLE) AS units, discount, amount, amount_per_unit, age,
+                      CAST(purchase_frequency AS DOUBLE) AS purchase_frequency FROM d)
+      ON units, discount, amount, amount_per_unit, age, purchase_frequency
+      INTO NAME measure VALUE value)
+SELECT measure, CAST(count(value) AS BIGINT) AS n, avg(value) AS mean, quantile_cont(value, 0.5) AS median,
+       stddev_samp(value) AS std,
+       CASE WHEN count(value) < 3 THEN NULL WHEN min(value) = max(value) THEN 0.0 ELSE skewness(value) END AS skew,
+       CASE WHEN count(value) < 4 THEN NULL WHEN min(value) = max(value) THEN 0.0 ELSE kurtosis(value) END
+           AS kurtosis,
+       min(value) AS min, quantile_cont(value, 0.05) AS p5, quantile_cont(value, 0.25) AS p25,
+       quantile_cont(value, 0.75) AS p75, quantile_cont(value, 0.95) AS p95, max(value) AS max,
+       100.0 * stddev_samp(value) / (avg(value) + 1e-10) AS cv
+FROM l GROUP BY measure
+"""

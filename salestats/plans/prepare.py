@@ -340,3 +340,15 @@ SELECT 'discount', d1, d3, dlo, dhi, CAST(nd AS BIGINT), 100.0 * nd / n FROM f,
 UNION ALL
 SELECT 'any', NULL, NULL, NULL, NULL, CAST(nany AS BIGINT), 100.0 * nany / n FROM f, c
 """
+
+# Prepared rows with their derived columns (amount per unit, age, purchase frequency).
+PREPARED_DERIVED_SQL = f"""
+WITH p AS ({PREPARED_ROWS_SQL}),
+f AS (SELECT customer_id, count(sold_at) AS purchase_frequency FROM p
+      WHERE customer_id IS NOT NULL GROUP BY 1),
+a AS (SELECT *, round_even(date_diff('day', birth_date, CAST(sold_at AS DATE)) / 365.25 * 10.0, 0) / 10.0
+                AS _age FROM p)
+SELECT a.* EXCLUDE (_age), CASE WHEN units > 0 THEN amount / units END AS amount_per_unit,
+       CASE WHEN _age BETWEEN 0 AND 120 THEN _age END AS age, f.purchase_frequency
+FROM a LEFT JOIN f USING (customer_id)
+"""
