@@ -291,3 +291,19 @@ SELECT measure, CAST(count(value) AS BIGINT) AS n, avg(value) AS mean, quantile_
        100.0 * stddev_samp(value) / (avg(value) + 1e-10) AS cv
 FROM l GROUP BY measure
 """
+
+# Reference SQL (DuckDB) for the box statistics of the amount per channel.
+AMOUNT_BOX_STATS_SQL = f"""
+WITH p AS ({PREPARED_ROWS_SQL}),
+r AS (SELECT channel, amount FROM p WHERE channel IS NOT NULL AND amount IS NOT NULL),
+q AS (SELECT channel, count(*) AS n, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.5) AS median,
+             quantile_cont(amount, 0.75) AS q3 FROM r GROUP BY 1),
+w AS (SELECT channel, min(amount) FILTER (WHERE amount >= q1 - 1.5 * (q3 - q1)) AS wl,
+             max(amount) FILTER (WHERE amount <= q3 + 1.5 * (q3 - q1)) AS wh
+      FROM r JOIN q USING (channel) GROUP BY 1),
+f AS (SELECT channel, count(*) FILTER (WHERE amount < wl OR amount > wh) AS nf
+      FROM r JOIN w USING (channel) GROUP BY 1)
+SELECT channel, CAST(n AS BIGINT) AS n, q1, median, q3, q3 - q1 AS iqr, wl AS whisker_low,
+       wh AS whisker_high, CAST(nf AS BIGINT) AS n_fliers
+FROM q JOIN w USING (channel) JOIN f USING (channel)
+"""

@@ -352,3 +352,29 @@ SELECT a.* EXCLUDE (_age), CASE WHEN units > 0 THEN amount / units END AS amount
        CASE WHEN _age BETWEEN 0 AND 120 THEN _age END AS age, f.purchase_frequency
 FROM a LEFT JOIN f USING (customer_id)
 """
+
+# Reference SQL (DuckDB) for the scaling statistics of the six measures.
+SCALING_STATS_SQL = f"""
+WITH d AS ({PREPARED_DERIVED_SQL}),
+l AS (SELECT 'units' AS measure, CAST(units AS DOUBLE) AS value FROM d
+      UNION ALL SELECT 'discount', discount FROM d
+      UNION ALL SELECT 'amount', amount FROM d
+      UNION ALL SELECT 'amount_per_unit', amount_per_unit FROM d
+      UNION ALL SELECT 'age', age FROM d
+      UNION ALL SELECT 'purchase_frequency', CAST(purchase_frequency AS DOUBLE) FROM d),
+m AS (SELECT measure, quantile_cont(value, 0.5) AS median FROM l GROUP BY 1),
+s AS (SELECT measure, median, avg(coalesce(value, median)) AS mean,
+             stddev_pop(coalesce(value, median)) AS std
+      FROM l JOIN m USING (measure) GROUP BY measure, median)
+SELECT measure, median, mean, std, CASE WHEN std = 0 OR std IS NULL THEN 1.0 ELSE std END AS scale FROM s
+"""
+
+# Reference SQL (DuckDB) for the missing-value report, one branch per column.
+MISSING_VALUES_SQL = "WITH v AS ({v}), t AS ({t})\n".format(
+    v=DISTINCT_VALID_SQL,
+    t=f"SELECT * REPLACE (coalesce(discount, (SELECT quantile_cont(discount, 0.5) FROM ({DISTINCT_VALID_SQL})))"
+      f" AS discount) FROM ({DISTINCT_VALID_SQL}) WHERE birth_date IS NOT NULL") + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST((SELECT count(*) - count({c}) FROM v) AS BIGINT) AS n_missing, "
+    f"'{'median' if c == 'discount' else 'drop_rows' if c == 'birth_date' else 'none'}' AS treatment, "
+    f"CAST((SELECT count(*) - count({c}) FROM t) AS BIGINT) AS n_after"
+    for c in TICKET_LINE_COLUMNS)

@@ -133,3 +133,39 @@ WITH p AS ({PREPARED_ROWS_SQL})
 SELECT CAST(sold_at AS DATE) AS day, sum(amount) AS total_amount, CAST(count(*) AS BIGINT) AS n_lines
 FROM p WHERE sold_at IS NOT NULL GROUP BY 1
 """
+
+
+# Reference SQL (DuckDB): the calendar-filled and interpolated daily series.
+CALENDAR_FILL_SQL = f"""
+WITH p AS ({PREPARED_ROWS_SQL}),
+d AS (SELECT CAST(sold_at AS DATE) AS day, sum(amount) AS total_amount, count(*) AS n_lines
+      FROM p WHERE sold_at IS NOT NULL GROUP BY 1),
+g AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d)
+SELECT g.day, d.total_amount, CAST(d.n_lines AS BIGINT) AS n_lines, d.n_lines IS NULL AS is_filled
+FROM g LEFT JOIN d USING (day)
+"""
+
+INTERPOLATED_SERIES_SQL = f"""
+WITH c AS ({CALENDAR_FILL_SQL}),
+w AS (SELECT day, total_amount, is_filled,
+             last_value(total_amount IGNORE NULLS) OVER (ORDER BY day) AS pv,
+             last_value(CASE WHEN total_amount IS NOT NULL THEN day END IGNORE NULLS) OVER (ORDER BY day) AS pd,
+             first_value(total_amount IGNORE NULLS) OVER (ORDER BY day
+                 ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv,
+             first_value(CASE WHEN total_amount IS NOT NULL THEN day END IGNORE NULLS) OVER (ORDER BY day
+                 ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nd
+      FROM c)
+SELECT day,
+       CASE WHEN total_amount IS NOT NULL THEN total_amount
+            WHEN pv IS NULL THEN nv WHEN nv IS NULL THEN pv
+            ELSE pv + (nv - pv) * date_diff('day', pd, day) / date_diff('day', pd, nd) END AS value,
+       is_filled
+FROM w
+"""
+
+SERIES_SUMMARY_SQL = f"""
+WITH s AS ({INTERPOLATED_SERIES_SQL})
+SELECT min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS BIGINT) AS n_days,
+       CAST(count(*) FILTER (WHERE is_filled) AS BIGINT) AS n_filled, avg(value) AS daily_mean
+FROM s
+"""
