@@ -318,3 +318,18 @@ SELECT store_level, CAST(n AS BIGINT) AS n, CAST(rank AS BIGINT) AS rank,
        CASE WHEN rank <= 10 THEN store_level ELSE 'OTRO' END AS bucket
 FROM r
 """
+
+# Reference SQL (DuckDB) for the indicator columns of channel and store bucket.
+DUMMY_ENCODING_SQL = f"""
+WITH p AS ({PREPARED_ROWS_SQL}),
+c AS (SELECT DISTINCT channel AS level FROM p WHERE channel IS NOT NULL),
+lv AS (SELECT coalesce(CAST(store_id AS VARCHAR), '<NA>') AS level, count(*) AS n FROM p GROUP BY 1),
+r AS (SELECT level, row_number() OVER (ORDER BY n DESC, level) AS rk FROM lv),
+b AS (SELECT DISTINCT CASE WHEN rk <= 10 THEN level ELSE 'OTRO' END AS level FROM r),
+u AS (SELECT 'channel' AS variable, level FROM c UNION ALL SELECT 'store' AS variable, level FROM b),
+o AS (SELECT variable, level, row_number() OVER (PARTITION BY variable ORDER BY level) AS pos FROM u)
+SELECT variable, level, CAST(pos AS BIGINT) AS position,
+       CASE WHEN variable = 'channel' THEN 'channel_' ELSE 'store_' END || level AS column_name,
+       pos = 1 AS is_baseline
+FROM o
+"""

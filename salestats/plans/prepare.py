@@ -378,3 +378,15 @@ MISSING_VALUES_SQL = "WITH v AS ({v}), t AS ({t})\n".format(
     f"'{'median' if c == 'discount' else 'drop_rows' if c == 'birth_date' else 'none'}' AS treatment, "
     f"CAST((SELECT count(*) - count({c}) FROM t) AS BIGINT) AS n_after"
     for c in TICKET_LINE_COLUMNS)
+
+# Reference SQL (DuckDB) for the outlier flags of the prepared lines.
+OUTLIER_FLAGS_SQL = f"""
+WITH p AS ({PREPARED_ROWS_SQL}),
+q AS (SELECT quantile_cont(amount, 0.25) AS a1, quantile_cont(amount, 0.75) AS a3,
+             quantile_cont(discount, 0.25) AS d1, quantile_cont(discount, 0.75) AS d3 FROM p)
+SELECT line_id, loaded_at,
+       coalesce(amount < a1 - 1.5 * (a3 - a1) OR amount > a3 + 1.5 * (a3 - a1), false) AS amount_outlier,
+       coalesce(discount < d1 - 1.5 * (d3 - d1) OR discount > d3 + 1.5 * (d3 - d1), false) AS discount_outlier,
+       amount_outlier OR discount_outlier AS is_outlier
+FROM p, q
+"""

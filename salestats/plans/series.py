@@ -169,3 +169,27 @@ SELECT min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS BIGINT) AS
        CAST(count(*) FILTER (WHERE is_filled) AS BIGINT) AS n_filled, avg(value) AS daily_mean
 FROM s
 """
+
+DAILY_ACF_SQL = f"""
+WITH s AS ({INTERPOLATED_SERIES_SQL}),
+st AS (SELECT count(*) AS n, avg(value) AS m FROM s),
+lim AS (SELECT CAST(least(30, n - 1, floor(n / 2) - 1) AS BIGINT) AS cap, n, m FROM st),
+e AS (SELECT day, value - m AS e FROM s, lim),
+lags AS (SELECT unnest(range(0, cap + 1)) AS lag FROM lim WHERE cap >= 1),
+sums AS (SELECT lag, sum(a.e * b.e) AS s FROM lags JOIN e AS a ON true
+         JOIN e AS b ON b.day = a.day + CAST(lag AS INTEGER) GROUP BY lag),
+a AS (SELECT lag, s / (SELECT s FROM sums WHERE lag = 0) AS acf FROM sums)
+SELECT CAST(lag AS BIGINT) AS lag, CASE WHEN lag = 0 THEN 1.0 ELSE acf END AS acf,
+       CASE WHEN lag = 0 THEN 0.0
+            ELSE 1.96 * sqrt((1 + 2 * coalesce(sum(CASE WHEN lag >= 1 THEN acf * acf END)
+                 OVER (ORDER BY lag ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))
+                 / (SELECT n FROM st)) END AS band
+FROM a
+"""
+
+ACF_PEAK_SQL = f"""
+WITH a AS ({DAILY_ACF_SQL}), pos AS (SELECT * FROM a WHERE lag >= 1)
+SELECT (SELECT lag FROM pos ORDER BY acf DESC, lag LIMIT 1) AS peak_lag,
+       (SELECT acf FROM pos ORDER BY acf DESC, lag LIMIT 1) AS peak_acf,
+       (SELECT acf FROM pos WHERE lag = 7) AS acf_lag7
+"""
