@@ -170,6 +170,7 @@ SELECT min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS BIGINT) AS
 FROM s
 """
 
+# Reference SQL (DuckDB) for the autocorrelation of the daily series.
 DAILY_ACF_SQL = f"""
 WITH s AS ({INTERPOLATED_SERIES_SQL}),
 st AS (SELECT count(*) AS n, avg(value) AS m FROM s),
@@ -193,3 +194,45 @@ SELECT (SELECT lag FROM pos ORDER BY acf DESC, lag LIMIT 1) AS peak_lag,
        (SELECT acf FROM pos ORDER BY acf DESC, lag LIMIT 1) AS peak_acf,
        (SELECT acf FROM pos WHERE lag = 7) AS acf_lag7
 """
+
+# Reference SQL (DuckDB) for the per-channel series diagnostics.
+CHANNEL_SERIES_DIAGNOSTICS_SQL = f"""
+WITH p AS ({PREPARED_ROWS_SQL}),
+d AS (SELECT channel, CAST(sold_at AS DATE) AS day, sum(amount) AS total FROM p
+      WHERE sold_at IS NOT NULL AND channel IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT channel, min(day) AS f, max(day) AS l FROM d GROUP BY 1),
+g AS (SELECT channel, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+c AS (SELECT g.channel, g.day, d.total FROM g LEFT JOIN d USING (channel, day)),
+w AS (SELECT channel, day, total,
+             last_value(total IGNORE NULLS) OVER (PARTITION BY channel ORDER BY day) AS pv,
+             last_value(CASE WHEN total IS NOT NULL THEN day END IGNORE NULLS)
+                 OVER (PARTITION BY channel ORDER BY day) AS pd,
+             first_value(total IGNORE NULLS) OVER (PARTITION BY channel ORDER BY day
+                 ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv,
+             first_value(CASE WHEN total IS NOT NULL THEN day END IGNORE NULLS) OVER (PARTITION BY channel
+                 ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nd
+      FROM c),
+s AS (SELECT channel, day, total IS NULL AS is_filled,
+             CASE WHEN total IS NOT NULL THEN total WHEN pv IS NULL THEN nv WHEN nv IS NULL THEN pv
+                  ELSE pv + (nv - pv) * date_diff('day', pd, day) / date_diff('day', pd, nd) END AS value
+      FROM w),
+st AS (SELECT channel, count(*) AS n, count(*) FILTER (WHERE is_filled) AS n_filled, avg(value) AS m,
+              CAST(least(30, count(*) - 1, floor(count(*) / 2) - 1) AS BIGINT) AS cap
+       FROM s GROUP BY 1),
+e AS (SELECT s.channel, day, value - m AS e FROM s JOIN st USING (channel)),
+lags AS (SELECT channel, unnest(range(0, cap + 1)) AS lag FROM st WHERE cap >= 1),
+sums AS (SELECT lags.channel, lag, sum(a.e * b.e) AS s FROM lags
+         JOIN e AS a ON a.channel = lags.channel
+         JOIN e AS b ON b.channel = lags.channel AND b.day = a.day + CAST(lag AS INTEGER)
+         GROUP BY 1, 2),
+acf AS (SELECT x.channel, x.lag, x.s / z.s AS acf FROM sums AS x JOIN sums AS z
+        ON z.channel = x.channel AND z.lag = 0 WHERE x.lag >= 1),
+pk AS (SELECT channel, lag AS peak_lag FROM (
+           SELECT channel, lag, row_number() OVER (PARTITION BY channel ORDER BY acf DESC, lag) AS r FROM acf)
+       WHERE r = 1)
+SELECT st.channel, CAST(st.n AS BIGINT) AS n_days, CAST(st.n_filled AS BIGINT) AS n_filled, st.m AS daily_mean,
+       CAST(pk.peak_lag AS BIGINT) AS peak_lag,
+       (SELECT acf FROM acf WHERE acf.channel = st.channel AND acf.lag = pk.peak_lag) AS peak_acf,
+       (SELECT acf FROM acf WHERE acf.channel = st.channel AND acf.lag = 7) AS acf_lag7
+FROM st LEFT JOIN pk USING (channel)
+"""
