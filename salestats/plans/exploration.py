@@ -307,3 +307,22 @@ SELECT channel, CAST(n AS BIGINT) AS n, q1, median, q3, q3 - q1 AS iqr, wl AS wh
        wh AS whisker_high, CAST(nf AS BIGINT) AS n_fliers
 FROM q JOIN w USING (channel) JOIN f USING (channel)
 """
+
+# Reference SQL (DuckDB) for the kernel density curves of the six measures.
+MEASURE_DENSITY_SQL = f"""
+WITH d AS ({PREPARED_DERIVED_SQL}),
+l AS (SELECT 'units' AS measure, CAST(units AS DOUBLE) AS value FROM d
+      UNION ALL SELECT 'discount', discount FROM d
+      UNION ALL SELECT 'amount', amount FROM d
+      UNION ALL SELECT 'amount_per_unit', amount_per_unit FROM d
+      UNION ALL SELECT 'age', age FROM d
+      UNION ALL SELECT 'purchase_frequency', CAST(purchase_frequency AS DOUBLE) FROM d),
+v AS (SELECT * FROM l WHERE value IS NOT NULL),
+st AS (SELECT measure, count(*) AS n, stddev_samp(value) AS s, min(value) AS lo, max(value) AS hi
+       FROM v GROUP BY 1 HAVING count(*) >= 2 AND stddev_samp(value) > 0),
+g AS (SELECT measure, n, s * pow(n, -0.2) AS h, k, lo + k * (hi - lo) / 199.0 AS x
+      FROM st, (SELECT unnest(range(0, 200)) AS k))
+SELECT g.measure, CAST(g.k AS BIGINT) AS k, g.x,
+       sum(exp(-0.5 * ((g.x - v.value) / g.h) ^ 2)) / sqrt(2 * pi()) / (g.n * g.h) AS density
+FROM g JOIN v USING (measure) GROUP BY g.measure, g.k, g.x, g.n, g.h
+"""
