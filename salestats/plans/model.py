@@ -333,3 +333,25 @@ SELECT variable, level, CAST(pos AS BIGINT) AS position,
        pos = 1 AS is_baseline
 FROM o
 """
+
+# Reference SQL (DuckDB) for the per-channel fit of amount on discount and age:
+# the closed-form two-feature least squares from centred co-moments.
+OLS_BY_CHANNEL_SQL = f"""
+WITH p AS ({PREPARED_ROWS_SQL}),
+a AS (SELECT *, round_even(date_diff('day', birth_date, CAST(sold_at AS DATE)) / 365.25 * 10.0, 0) / 10.0
+                AS _a FROM p),
+r AS (SELECT channel, discount AS x1, _a AS x2, amount AS y FROM a
+      WHERE channel IS NOT NULL AND _a BETWEEN 0 AND 120 AND amount IS NOT NULL AND discount IS NOT NULL),
+m AS (SELECT channel, count(*) AS n, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my,
+             covar_pop(x1, x1) * count(*) AS s11, covar_pop(x2, x2) * count(*) AS s22,
+             covar_pop(x1, x2) * count(*) AS s12, covar_pop(x1, y) * count(*) AS s1y,
+             covar_pop(x2, y) * count(*) AS s2y, covar_pop(y, y) * count(*) AS syy
+      FROM r GROUP BY 1),
+b AS (SELECT *, (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS b1,
+                (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS b2 FROM m),
+e AS (SELECT r.channel, sum((y - (my - b1 * m1 - b2 * m2) - b1 * x1 - b2 * x2) ^ 2) AS ssr
+      FROM r JOIN b USING (channel) GROUP BY 1)
+SELECT channel, CAST(n AS BIGINT) AS n, my - b1 * m1 - b2 * m2 AS intercept, b1 AS coef_discount,
+       b2 AS coef_age, CASE WHEN syy > 0 THEN 1 - ssr / syy END AS r2, sqrt(ssr / n) AS rmse
+FROM b JOIN e USING (channel)
+"""
