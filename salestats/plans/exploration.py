@@ -326,3 +326,36 @@ SELECT g.measure, CAST(g.k AS BIGINT) AS k, g.x,
        sum(exp(-0.5 * ((g.x - v.value) / g.h) ^ 2)) / sqrt(2 * pi()) / (g.n * g.h) AS density
 FROM g JOIN v USING (measure) GROUP BY g.measure, g.k, g.x, g.n, g.h
 """
+
+# Reference SQL (DuckDB) for the histograms of the six measures.
+MEASURE_HISTOGRAM_SQL = f"""
+WITH d AS ({PREPARED_DERIVED_SQL}),
+l AS (SELECT 'units' AS measure, CAST(units AS DOUBLE) AS value FROM d
+      UNION ALL SELECT 'discount', discount FROM d
+      UNION ALL SELECT 'amount', amount FROM d
+      UNION ALL SELECT 'amount_per_unit', amount_per_unit FROM d
+      UNION ALL SELECT 'age', age FROM d
+      UNION ALL SELECT 'purchase_frequency', CAST(purchase_frequency AS DOUBLE) FROM d),
+v AS (SELECT * FROM l WHERE value IS NOT NULL),
+st AS (SELECT measure, count(*) AS n, min(value) AS lo, max(value) AS hi,
+              quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS iqr FROM v GROUP BY 1),
+w AS (SELECT *, least(greatest(2.0 * iqr * pow(n, -1.0 / 3.0), (hi - lo) / (2.0 * sqrt(n))),
+                      (hi - lo) / (log2(n) + 1.0)) AS width FROM st),
+sp AS (SELECT measure, lo, hi,
+              CAST(CASE WHEN hi - lo <= 0 OR width <= 0 OR width IS NULL THEN 1
+                        ELSE ceil((hi - lo) / width) END AS BIGINT) AS bins FROM w),
+sp2 AS (SELECT *, (hi - lo) / bins AS step FROM sp),
+a AS (SELECT v.measure, v.value, sp2.lo, sp2.step, sp2.bins,
+             least(greatest(CASE WHEN step > 0 THEN CAST(floor((value - lo) / step) AS BIGINT) ELSE 0 END, 0),
+                   bins - 1) AS i0
+      FROM v JOIN sp2 USING (measure)),
+a1 AS (SELECT *, CASE WHEN i0 > 0 AND value < lo + CAST(i0 AS DOUBLE) * step THEN i0 - 1 ELSE i0 END AS i1 FROM a),
+a2 AS (SELECT measure, CASE WHEN i1 < bins - 1 AND value >= lo + CAST(i1 + 1 AS DOUBLE) * step
+                            THEN i1 + 1 ELSE i1 END AS bin FROM a1),
+c AS (SELECT measure, bin, count(*) AS n FROM a2 GROUP BY 1, 2),
+g AS (SELECT measure, lo, hi, bins, step, unnest(range(0, bins)) AS bin FROM sp2)
+SELECT g.measure, CAST(g.bin AS BIGINT) AS bin, g.lo + CAST(g.bin AS DOUBLE) * g.step AS lower,
+       CASE WHEN g.bin = g.bins - 1 THEN g.hi ELSE g.lo + CAST(g.bin + 1 AS DOUBLE) * g.step END AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM g LEFT JOIN c USING (measure, bin)
+"""
