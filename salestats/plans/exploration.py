@@ -359,3 +359,17 @@ SELECT g.measure, CAST(g.bin AS BIGINT) AS bin, g.lo + CAST(g.bin AS DOUBLE) * g
        CAST(coalesce(c.n, 0) AS BIGINT) AS n
 FROM g LEFT JOIN c USING (measure, bin)
 """
+
+# Reference SQL (DuckDB) for the per-channel description (bias-corrected shape).
+DESCRIBE_BY_CHANNEL_SQL = f"""
+WITH p AS ({PREPARED_ROWS_SQL})
+SELECT channel, CAST(count(*) AS BIGINT) AS n, avg(amount) AS mean, quantile_cont(amount, 0.5) AS median,
+       stddev_samp(amount) AS std,
+       CASE WHEN count(*) < 3 THEN NULL WHEN min(amount) = max(amount) THEN 0.0 ELSE skewness(amount) END AS skew,
+       CASE WHEN count(*) < 4 THEN NULL WHEN min(amount) = max(amount) THEN 0.0 ELSE kurtosis(amount) END
+           AS kurtosis,
+       min(amount) AS min, quantile_cont(amount, 0.05) AS p5, quantile_cont(amount, 0.25) AS p25,
+       quantile_cont(amount, 0.75) AS p75, quantile_cont(amount, 0.95) AS p95, max(amount) AS max,
+       100.0 * stddev_samp(amount) / (avg(amount) + 1e-10) AS cv
+FROM p WHERE channel IS NOT NULL GROUP BY 1
+"""
