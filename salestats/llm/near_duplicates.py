@@ -1,15 +1,14 @@
 """Groups of near-duplicate documents by an exact Jaccard join on word shingles.
 
-The join uses prefix filtering: shingles get one global order, and two sets
-that are similar enough must share a shingle among the first few of each.
+Shingles are ordered by their hash, and each document's ordered set is cut into
+segments at fixed hash values.  Two sets that are similar enough differ in
+fewer shingles than there are segments, so they agree in a whole segment.
 
 * Documents with the same set become one group, so copies cost one row.
-* Shingles common in the corpus come last in the order, so prefixes hold rare
-  ones.  The order only steers how many candidates there are; results are the
-  same for any order.
-* Groups that share a prefix shingle form candidate clusters.  Members of a
-  cluster are compared in blocks of bounded size by matrix products, which
-  return one row per member instead of a row per pair.
+* Groups that share a segment form candidate clusters.  A segment has several
+  shingles, so a passage that many documents share rarely fills one.
+* Members of a cluster are compared in blocks of bounded size by matrix
+  products, which return one row per member instead of a row per pair.
 """
 
 from __future__ import annotations
@@ -26,8 +25,8 @@ from salestats.llm.components import connected_components
 from salestats.llm.tables import documents, stored
 from salestats.llm.words import hash_words, mixed, shingle_sets
 
-#: Most frequent shingles that are told apart; only the order depends on it.
-COMMON_SHINGLES = 1 << 17
+#: Segments without any shingle that a pair may have in common.
+EMPTY_SEGMENTS = 2
 #: Bounds of a block of members that one task compares.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 1_000_000
 PRODUCT_COLUMNS = 2048
@@ -42,59 +41,53 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mixed(shingles + np.uint64(len(shingles))).sum().astype(np.int64))
 
 
-def _repeated_in_batch(width: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *_sets(batch["text"], width)]),
-                                       return_counts=True)
-            often = counts > 1
-            yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])],
-                                             names=["shingle", "n"])
-    return run
+def size_class_limits(percent: int, largest: int) -> list[int]:
+    """First sizes of classes so wide that similar sets lie in the same or neighbouring ones."""
+    limits = [1]
+    while limits[-1] <= largest:
+        limits.append(max(limits[-1] + 1, -(-limits[-1] * 104 // percent), -(-limits[-1] * 13 // 10)))
+    return limits
 
 
-def common_shingles(docs: DataFrame, width: int, limit: int = COMMON_SHINGLES) -> np.ndarray:
-    """The shingles that most documents share, at most ``limit``, sorted.
+def segment_keys(shingles: np.ndarray, percent: int, limits: list[int]) -> np.ndarray:
+    """Keys of a sorted set, of which any similar but different set has one too.
 
-    Counts leave out a shingle where a batch of documents has it once, which
-    keeps the shuffle small and hardly changes the ranking of frequent ones.
+    Keys hold the size class, the segment's number and its shingles.  A set
+    near the upper end of its class also gets keys of the next one.
     """
-    rows = (docs.select("text").mapInArrow(_repeated_in_batch(width), "shingle long, n long")
-            .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(limit).toPandas())
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
-
-
-def prefix_of(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """First shingles in the order (rare before common, then by hash) that a similar set must share."""
     size = len(shingles)
-    length = size - (percent * size + 99) // 100 + 1 if size else 0
-
-    def is_common(part: np.ndarray) -> np.ndarray:
-        if not len(common):
-            return np.zeros(len(part), bool)
-        return common[np.minimum(np.searchsorted(common, part), len(common) - 1)] == part
-
-    start = shingles[:2 * length + 32]
-    rare = start[~is_common(start)]
-    if len(rare) < length and len(start) < size:
-        rare = shingles[~is_common(shingles)]
-    if len(rare) < length:
-        rare = np.concatenate([rare, shingles[is_common(shingles)]])
-    return rare[:length]
-
-
-def _signatures(width: int, percent: int, common) -> Callable:
+    own = int(np.searchsorted(limits, size, side="right")) - 1
+    keys = [np.empty(0, np.uint64)]
+    for level in (own, own + 1) if 100 * size >= percent * limits[own + 1] else (own,):
+        differing = 2 * (limits[level + 1] - 1) * (100 - percent) // (100 + percent)
+        if not differing:
+            continue  # only equal sets are similar
+        segments = differing + 1 + EMPTY_SEGMENTS
+        cuts = np.searchsorted(shingles, np.arange(1, segments, dtype=np.uint64) * np.uint64((1 << 64) // segments))
+        edges = np.concatenate([[0], cuts, [size]])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles), dtype=np.uint64)])
+        filled = edges[1:] > edges[:-1]
+        if segments - filled.sum() > EMPTY_SEGMENTS:
+            filled[:] = True
+        number = np.arange(segments, dtype=np.uint64) + np.uint64(level << 32)
+        keys.append(mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(number))[filled])
+    return np.concatenate(keys)
+
+
+def _signatures(width: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = _sets(batch["text"], width)
-            prefixes = [prefix_of(s, common.value, percent).view(np.int64) for s in sets]
+            limits = size_class_limits(percent, max(map(len, sets), default=0))
+            limits += size_class_limits(percent, 2 * limits[-1])[len(limits):]
+            keys = [segment_keys(s, percent, limits).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
             lists = pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0] + [len(p) for p in prefixes]), pa.int32()),
-                pa.array(np.concatenate([np.empty(0, np.int64), *prefixes])))
+                pa.array(np.cumsum([0] + [len(k) for k in keys]), pa.int32()),
+                pa.array(np.concatenate([np.empty(0, np.int64), *keys])))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([fingerprint(s) for s in sets], pa.int64()), lists],
-                names=["doc_id", "n_shingles", "set_key", "prefix"])
+                names=["doc_id", "n_shingles", "set_key", "keys"])
     return run
 
 
@@ -148,13 +141,13 @@ def _compare_block(width: int, percent: int) -> Callable:
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """Per document its shingle count, near-duplicate component and number of links.
 
     ``docs`` needs doc_id (whole number) and text; other columns are ignored.
     Words are lower-cased (A-Z) runs without white space.  Two documents are
     linked when 100 * |intersection| >= percent * |union| of their shingle
-    sets.  Returns doc_id, n_shingles, component_id (smallest doc_id reachable
+    sets.  Lower percentages make shorter segments and so more candidates.  Returns doc_id, n_shingles, component_id (smallest doc_id reachable
     over links) and n_links (other distinct sets the document's set links to).
 
     A document without words, or a null text, is linked with nothing.  Repeated
@@ -162,15 +155,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     component of documents with the same set, or null.
     """
     docs = docs.select("doc_id", "text")
-    spark = docs.sparkSession
-    common = spark.sparkContext.broadcast(common_shingles(docs, width))
-    signed = stored(docs.mapInArrow(_signatures(width, percent, common),
-                                    "doc_id long, n_shingles long, set_key long, prefix array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(_signatures(width, percent),
+                                    "doc_id long, n_shingles long, set_key long, keys array<long>"), "signatures")
     groups = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("prefix").alias("prefix")), "groups")
-    entries = groups.select("first_id", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.min("first_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected_components(entries.join(shared, "shingle").select(F.col("first_id").alias("a"), "b"))
+        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")), "groups")
+    entries = groups.select("first_id", F.explode("keys").alias("key"))
+    shared = entries.groupBy("key").agg(F.min("first_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    clusters = connected_components(entries.join(shared, "key").select(F.col("first_id").alias("a"), "b"))
 
     members = stored(clusters.join(groups.select(F.col("first_id").alias("node"), "set_key", "n_shingles"), "node"),
                      "members")
@@ -189,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
              .join(reached.withColumnRenamed("node", "first_id"), "first_id", "left")
              .join(links, "first_id", "left")
              .select("n_shingles", "set_key", F.coalesce("component", "first_id").alias("component_id"), "n_links"))
-    return signed.drop("prefix").join(found, ["n_shingles", "set_key"], "left").select(
+    return signed.drop("keys").join(found, ["n_shingles", "set_key"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
@@ -200,7 +191,11 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest id."""
+    """Keep one document of each near-duplicate group, that with the smallest id.
+
+    Ninety percent of three-word shingles is about as strict as 84 percent of
+    five-word ones.
+    """
     groups = near_duplicate_groups(docs)
     kept = groups.where("component_id = doc_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
