@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestats.llm.components import connected_components
@@ -30,6 +30,8 @@ EMPTY_SEGMENTS = 2
 #: Bounds of a block of members that one task compares.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 1_000_000
 PRODUCT_COLUMNS = 2048
+#: Bits of the table that tells which documents may be candidates (4 MB).
+MEMBER_BITS = 1 << 25
 
 
 def _sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -141,6 +143,25 @@ def _compare_block(width: int, percent: int) -> Callable:
     return run
 
 
+def _possible_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Documents whose hashed id is set in a bitmap of the members' ids.
+
+    The bitmap has a fixed size and is broadcast, so most other texts are never
+    shuffled; the join that follows removes those that pass by chance.
+    """
+    def place(column: str) -> Column:
+        return F.expr(f"pmod(xxhash64({column}), {MEMBER_BITS}L) + 1")
+
+    bitmaps = members.select(place("node").alias("place")).groupBy(
+        F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    placed = docs.withColumn("place", place("doc_id"))
+    joined = placed.join(F.broadcast(bitmaps), F.bitmap_bucket_number("place") == F.col("bucket"))
+    bit = F.expr("cast(conv(hex(substring(bits, cast(bitmap_bit_position(place) div 8 + 1 as int), 1)), 16, 10) as int)")
+    return joined.where(bit.bitwiseAND(F.expr("shiftleft(1, cast(bitmap_bit_position(place) % 8 as int))")) != 0).select(
+        *docs.columns)
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """Per document its shingle count, near-duplicate component and number of links.
 
@@ -168,7 +189,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
     parts = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"))
     placed = members.join(parts, "component").withColumn("block", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
-    blocks = (docs.join(placed.withColumnRenamed("node", "doc_id"), "doc_id")
+    blocks = (_possible_members(docs, members).join(placed.withColumnRenamed("node", "doc_id"), "doc_id")
               .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
               .select("component", "doc_id", "text", "set_key", "block",
                       F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")))
