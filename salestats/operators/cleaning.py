@@ -118,7 +118,7 @@ def missingness_test(df: DataFrame, targets: dict[str, Sequence[str]], alpha: fl
     tested = (side_rows.join(stats, on=by, how="left")
               .withColumn("ok", (F.coalesce("va", F.lit(0)) >= min_side)
                           & (F.coalesce("vb", F.lit(0)) >= min_side))
-              .withColumn("u", F.when(F.col("ok"), F.col("ra") - F.col("va") * (F.col("va") + 1) / 2.0)))
+              .withColumn("u", F.when(F.col("ok"), F.col("ra") - F.col("va").cast("double") * (F.col("va") + 1) / 2.0)))
     tested = tested.withColumn(
         "p_value", F.when(F.col("ok"), mann_whitney_p_col("u", "va", "vb", "tie", two_sided=True)
                           .getField("p_value")))

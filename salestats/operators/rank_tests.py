@@ -42,7 +42,7 @@ def mann_whitney(df: DataFrame, value: str, is_a: Column, by: Sequence[str] = ()
         F.sum("tie_term").alias("_tie"))
     ok = (F.col("n_a") > 0) & (F.col("n_b") > 0)
     out = (agg.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("missing_side")))
-           .withColumn("u", F.when(ok, F.col("_ra") - F.col("n_a") * (F.col("n_a") + 1) / 2.0)))
+           .withColumn("u", F.when(ok, F.col("_ra") - F.col("n_a").cast("double") * (F.col("n_a") + 1) / 2.0)))
     p = mann_whitney_p_col("u", "n_a", "n_b", "_tie", two_sided=two_sided, exact_ok=exact)
     out = (out.withColumn("_p", F.when(ok, p))
            .withColumn("p_value", F.col("_p").getField("p_value"))

@@ -100,9 +100,13 @@ def solve(mom: Moments, names: Sequence[str]) -> Fit:
     # Scale columns to unit size before the pseudo-inverse, so its cut-off
     # does not depend on the units of the features; map back afterwards.
     scale = np.sqrt(np.maximum(np.diag(xtx), 1e-300))
-    inv_scaled = np.linalg.pinv(xtx / np.outer(scale, scale), rcond=1e-12)
-    inv = inv_scaled / np.outer(scale, scale)
+    scaled = xtx / np.outer(scale, scale)
+    inv = np.linalg.pinv(scaled, rcond=1e-12, hermitian=True) / np.outer(scale, scale)
     coef = inv @ xty
+    values, vectors = np.linalg.eigh(scaled)
+    free = vectors[:, values <= 1e-12 * values.max()] / scale[:, None]
+    if free.shape[1]:  # remove the part that changes no prediction, in the features' own units
+        coef = coef - free @ (np.linalg.pinv(free) @ coef)
     return Fit(["const", *names], coef, inv, n, p + 1, mom.syy, mom)
 
 
@@ -177,18 +181,20 @@ def ramsey_reset(df: DataFrame, target: str, features: Sequence[str | Column], n
 
 
 def vif(mom: Moments, names: Sequence[str]) -> list[tuple[str, float | None]]:
-    """Variance inflation: the diagonal of the inverse correlation matrix."""
+    """Variance inflation 1 / (1 - R²) of each feature on the others.
+
+    A constant feature, or one that the others fit perfectly, has none.
+    """
     r = correlation_matrix(mom)
     ok = [i for i in range(len(names)) if not np.isnan(r[i, i])]
     out = {name: None for name in names}
-    if ok:
-        sub = r[np.ix_(ok, ok)]
-        if not np.isnan(sub).any():
-            inv = np.linalg.pinv(sub)
-            for pos, i in enumerate(ok):
-                v = float(inv[pos, pos])
-                # A perfect fit of one feature on the others has no finite VIF.
-                out[names[i]] = v if math.isfinite(v) and np.linalg.matrix_rank(sub) == len(ok) else None
+    for i in ok:
+        others = [j for j in ok if j != i]
+        with_i = r[others, i]
+        rest = 1.0 - float(with_i @ np.linalg.pinv(r[np.ix_(others, others)], rcond=1e-10, hermitian=True) @ with_i) \
+            if others else 1.0
+        if rest > 1e-9:
+            out[names[i]] = 1.0 / rest
     return [(name, out[name]) for name in names]
 
 

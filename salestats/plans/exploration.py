@@ -11,7 +11,7 @@ from salestats.operators import describe as desc
 from salestats.operators import normality, rank_tests, ranks
 from salestats.operators.derive import MEASURES, unpivot_measures
 from salestats.plans.hypotheses import anova_by_channel
-from salestats.plans.prepare import PREPARED_DERIVED_SQL, PREPARED_ROWS_SQL, prepared_sales
+from salestats.plans.prepare import PREPARED_DERIVED_SQL, PREPARED_ROWS_SQL, distinct_valid_lines, prepared_sales
 
 ALPHA = 0.05
 
@@ -37,6 +37,13 @@ def amount_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return desc.box_stats(rows, "amount", ["channel"])
 
 
+def age_cohort_box_stats(spark: SparkSession, base_dir: str, senior_age: float = 60.0) -> DataFrame:
+    """Box-plot numbers of the amount for older (Senior) and younger (Joven) customers."""
+    rows = prepared_sales(spark, base_dir).where(F.col("age").isNotNull())
+    cohort = F.when(F.col("age") >= senior_age, "Senior").otherwise("Joven")
+    return desc.box_stats(rows.withColumn("cohort", cohort), "amount", ["cohort"])
+
+
 def amount_midranks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Midrank of every distinct prepared amount, with tie counts."""
     return amount_midranks_table(prepared_sales(spark, base_dir))
@@ -58,6 +65,24 @@ def customer_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return desc.customer_rollup(prepared_sales(spark, base_dir))
 
 
+#: The code under which sales to unregistered customers are booked.
+WALK_IN_CUSTOMER = "CL000000000"
+
+
+def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, median and population spread of the amount per customer.
+
+    Lines without a birth date count too, since the walk-in customer has none.
+    All aggregates combine before the shuffle, so that customer's many lines
+    never meet in one task.
+    """
+    rows = distinct_valid_lines(spark, base_dir).where(F.col("customer_id").isNotNull() & ~F.isnan("amount"))
+    amount = F.col("amount").cast("double")
+    return rows.groupBy("customer_id").agg(
+        F.count("*").alias("n"), F.avg(amount).alias("mean"), F.percentile(amount, F.lit(0.5)).alias("median"),
+        F.stddev_pop(amount).alias("std")).withColumn("is_walk_in", F.col("customer_id") == WALK_IN_CUSTOMER)
+
+
 def chi_square(prepared: DataFrame, row: str = "channel", col: str = "store_id") -> DataFrame:
     """Chi-square test of independence over the full r × c table, empty cells included.
 
@@ -69,7 +94,7 @@ def chi_square(prepared: DataFrame, row: str = "channel", col: str = "store_id")
     totals = cells.agg(
         F.first("grand_total").alias("n"),
         F.count_distinct(row).alias("r"), F.count_distinct(col).alias("c"),
-        F.sum(F.col("n") * F.col("n") / (F.col(f"{row}_total") * F.col(f"{col}_total"))).alias("_s"))
+        F.sum(F.col("n").cast("double") * F.col("n") / (F.col(f"{row}_total").cast("double") * F.col(f"{col}_total"))).alias("_s"))
     t = totals.first()
     n_val = t["n"]
     chi2 = None

@@ -96,17 +96,21 @@ class AmountModel:
     ssr: float
     n_test: int
     residuals: DataFrame        # design + prediction, residual, std_resid
+    source: DataFrame           # the prepared table that the model was fitted on
 
 
 _MODELS: dict[tuple[int, str], AmountModel] = {}
 
 
 def amount_model(spark: SparkSession, base_dir: str) -> AmountModel:
-    """Build (once per session and folder) the amount regression."""
-    key = (id(spark), base_dir)
+    """The amount regression of a folder, reused while its prepared table is the same."""
+    key, source = (id(spark), base_dir), prepared_sales(spark, base_dir)
     if key in _MODELS:
-        return _MODELS[key]
-    prepared = prepared_sales(spark, base_dir).where(F.col("amount").isNotNull())
+        if _MODELS[key].source is source:
+            return _MODELS[key]
+        _MODELS[key].design.unpersist()
+        _MODELS[key].residuals.unpersist()
+    prepared = source.where(F.col("amount").isNotNull())
     enc = encoding(prepared)
     names, exprs = candidate_columns(prepared, enc)
     wide = prepared.select("line_id", "loaded_at", F.col("amount").cast("double").alias("target"),
@@ -129,7 +133,7 @@ def amount_model(spark: SparkSession, base_dir: str) -> AmountModel:
                        (F.col("residual") - F.lit(float(st["m"] or 0.0))) / F.lit(float(st["s"] or 1.0)))
     residuals = with_pred.withColumn("std_resid", std_resid).persist(StorageLevel.MEMORY_AND_DISK)
     n_test = design.where(~F.col("is_train")).count()
-    model = AmountModel(enc, names, kept, steps, design, fit, ssr, n_test, residuals)
+    model = AmountModel(enc, names, kept, steps, design, fit, ssr, n_test, residuals, source)
     _MODELS[key] = model
     return model
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from salestats.operators import cleaning, derive
 from salestats.operators.ranks import column_quantiles
-from salestats.sources.tables import TICKET_LINE_COLUMNS, TICKET_LINE_COPY_KEY, ticket_lines
+from salestats.sources.tables import TICKET_LINE_COLUMNS, TICKET_LINE_COPY_KEY, table_version, ticket_lines
 
 OUTLIER_COLUMNS = ("amount", "discount")
 
@@ -55,6 +55,8 @@ class Prepared:
     table: DataFrame
     fences: DataFrame
     scaling: DataFrame
+    version: tuple = ()
+    steps: tuple[DataFrame, ...] = ()  # persisted tables that only the preparation reads
 
 
 def small_table(df: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def prepare_sales(lines: DataFrame, persist: bool = True) -> Prepared:
     scaling = spark.createDataFrame(
         [(v["measure"], v["median"], v["mean"], v["std"], v["scale"]) for v in values],
         "measure string, median double, mean double, std double, scale double")
-    return Prepared(table=table, fences=fences, scaling=scaling)
+    return Prepared(table=table, fences=fences, scaling=scaling, steps=(cleaned, base) if persist else ())
 
 
 PREPARED_COLUMNS = (["line_id", "loaded_at"]
@@ -108,16 +110,22 @@ _PREPARED_CACHE: dict[tuple[int, str], Prepared] = {}
 
 
 def prepared(spark: SparkSession, base_dir: str) -> Prepared:
-    """The prepared sales of ``base_dir``, built once per session and reused.
+    """The prepared sales of ``base_dir``, reused in a session until the table's files change.
 
     The analysis stages all start from this table, as the whole-run pipeline
     does; keeping it persisted avoids re-running preparation per stage.
     """
-    key = (id(spark), base_dir)
-    if key not in _PREPARED_CACHE:
+    key, version = (id(spark), base_dir), table_version(spark, base_dir, "ticket_lines")
+    known = _PREPARED_CACHE.get(key)
+    if known is None or known.version != version:
+        if known is not None:
+            known.table.unpersist()
         prep = prepare_sales(ticket_lines(spark, base_dir))
         table = prep.table.select(*PREPARED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        _PREPARED_CACHE[key] = Prepared(table=table, fences=prep.fences, scaling=prep.scaling)
+        table.count()
+        for step in prep.steps:
+            step.unpersist()
+        _PREPARED_CACHE[key] = Prepared(table=table, fences=prep.fences, scaling=prep.scaling, version=version)
     return _PREPARED_CACHE[key]
 
 

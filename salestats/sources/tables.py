@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns of a sale line, in export order, with their Spark types.
@@ -71,6 +72,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def table_version(spark: SparkSession, base_dir: str, name: str) -> tuple:
+    """Changes whenever a file of the table is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(base_dir, name))
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+    return tuple(files.agg(F.count("*"), F.sum("h")).first())
+
+
 def ticket_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ticket_lines")
 

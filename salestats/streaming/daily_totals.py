@@ -1,39 +1,49 @@
 """Per-store daily totals kept current while sale lines arrive as a stream.
 
-Lines arrive in load order, possibly weeks after their sale and possibly
-twice.  The stream keeps valid lines, drops repeated lines (copies share
-their load time, so de-duplication state is bounded by a watermark on
-``loaded_at``), and updates a running count and sum per store and sale day.
-The per-store-day state is bounded by stores × days, the size of the result
-itself; no line is dropped for being late.
-
-Each micro-batch writes the keys it changed into its own folder
-``updates/batch_id=N`` (overwritten when a batch is replayed), so a restart
-from the checkpoint neither loses nor double-counts lines.  The current
-result is the latest row per key across batches.
+Lines arrive in any load order, possibly weeks after their sale and possibly
+twice.  Each micro-batch keeps its valid lines, drops those whose copy key an
+earlier batch has counted, and writes the counts and sums it adds.  Counted
+keys lie in a table partitioned by load day, so a batch reads only the days of
+its own lines, and no line is dropped for being late.
+
+Every batch writes into folders of its own, which a replay overwrites, so a
+restart from the checkpoint neither loses nor double-counts lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salestats.sources.tables import TICKET_LINE_COLUMNS, TICKET_LINES_SCHEMA
+from salestats.sources.tables import TICKET_LINE_COPY_KEY, TICKET_LINES_SCHEMA
 
-RESULT_COLUMNS = ["store_id", "day", "n_lines", "total_amount"]
 
+def _valid_lines(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("units") > 0) & (F.col("amount") > 0) & F.col("birth_date").isNotNull()
+                       & F.col("sold_at").isNotNull() & F.col("store_id").isNotNull())
 
-def daily_totals_updates(stream: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
-    """Streaming aggregate of valid, de-duplicated lines per store and sale day."""
-    valid = stream.where((F.col("units") > 0) & (F.col("amount") > 0) & F.col("birth_date").isNotNull()
-                         & F.col("sold_at").isNotNull() & F.col("store_id").isNotNull())
-    # The watermark needs an instant; the load wall time read as UTC keeps its order.
-    distinct = (valid.withColumn("_load_time", F.col("loaded_at").cast("timestamp"))
-                .withWatermark("_load_time", dedup_delay)
-                .dropDuplicatesWithinWatermark(TICKET_LINE_COLUMNS))
-    return (distinct.groupBy("store_id", F.to_date("sold_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("amount").alias("total_amount")))
+
+def _totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("store_id", F.to_date("sold_at").alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_lines"), F.sum("amount").alias("total_amount"))
+
+
+COUNTED_SCHEMA = "line_id bigint, loaded_at timestamp_ntz, batch_id bigint, load_day date"
+
+
+def add_batch(batch: DataFrame, batch_id: int, sink_dir: str) -> None:
+    """Write what the batch's lines add to the totals, and the keys it has counted."""
+    spark = batch.sparkSession
+    lines = _valid_lines(batch).dropDuplicates(TICKET_LINE_COPY_KEY).withColumn("load_day", F.to_date("loaded_at"))
+    days = [r[0] for r in lines.select("load_day").distinct().collect()]
+    counted = spark.read.schema(COUNTED_SCHEMA).parquet(f"{sink_dir}/counted").where(
+        (F.col("batch_id") < batch_id) & F.col("load_day").isin(days))
+    new = lines.join(counted, [*TICKET_LINE_COPY_KEY, "load_day"], "left_anti").persist()
+    _totals(new).write.mode("overwrite").parquet(f"{sink_dir}/updates/batch_id={batch_id}")
+    new.select(*TICKET_LINE_COPY_KEY, "load_day").write.mode("overwrite").partitionBy("load_day").parquet(
+        f"{sink_dir}/counted/batch_id={batch_id}")
+    new.unpersist()
 
 
 def start_daily_totals(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
@@ -42,33 +52,23 @@ def start_daily_totals(spark: SparkSession, source_dir: str, sink_dir: str, chec
     reader = spark.readStream.schema(TICKET_LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_dir)
-    updates = daily_totals_updates(stream)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{sink_dir}/updates/batch_id={batch_id}"))
-
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
+    spark.createDataFrame([], COUNTED_SCHEMA).write.mode("append").partitionBy("batch_id", "load_day").parquet(
+        f"{sink_dir}/counted")
+    writer = (reader.parquet(source_dir).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: add_batch(batch, batch_id, sink_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_daily_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The current per-store daily totals: the latest update of each key."""
-    updates = spark.read.parquet(f"{sink_dir}/updates")
-    latest = Window.partitionBy("store_id", "day").orderBy(F.desc("batch_id"))
-    return (updates.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-            .select("store_id", "day", F.col("n_lines").cast("bigint"), "total_amount"))
+    """The current per-store daily totals: the sum of what all batches added."""
+    return spark.read.parquet(f"{sink_dir}/updates").groupBy("store_id", "day").agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("total_amount").alias("total_amount"))
 
 
 def daily_totals_batch(lines: DataFrame) -> DataFrame:
     """The same result computed in batch over a whole table (the stream's reference)."""
-    valid = lines.where((F.col("units") > 0) & (F.col("amount") > 0) & F.col("birth_date").isNotNull()
-                        & F.col("sold_at").isNotNull() & F.col("store_id").isNotNull()).dropDuplicates()
-    return (valid.groupBy("store_id", F.to_date("sold_at").alias("day"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"), F.sum("amount").alias("total_amount")))
+    return _totals(_valid_lines(lines).dropDuplicates())
 
 
 # Reference SQL (DuckDB): the final streamed result equals this batch query.
