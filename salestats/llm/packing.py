@@ -57,13 +57,15 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def curve_position(ids: np.ndarray, directions: np.ndarray) -> int:
-    """Hilbert index of a document's hashed token counts, projected at random."""
-    if not len(ids):
-        return 0
-    mean = directions[ids % len(directions)].mean(axis=0) * np.sqrt(len(ids)) / 3
-    cell = np.clip((np.tanh(mean) + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1)
-    return int(hilbert_index(cell[None, :], BITS)[0])
+def curve_positions(documents: list[np.ndarray], directions: np.ndarray) -> np.ndarray:
+    """Hilbert index of each document's hashed token counts, projected at random.
+
+    Every document needs at least one token.
+    """
+    sizes = np.array([len(ids) for ids in documents])
+    sums = np.add.reduceat(directions[np.concatenate(documents) % len(directions)], np.cumsum(sizes) - sizes)
+    spread = np.tanh(sums / np.sqrt(sizes)[:, None] / 3)
+    return hilbert_index(np.clip((spread + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1), BITS)
 
 
 def _tokenized(vocabulary: str, end_id: int) -> Callable:
@@ -76,7 +78,7 @@ def _tokenized(vocabulary: str, end_id: int) -> Callable:
                 part = batch.slice(at, 500)
                 ids = [np.concatenate([x, end]) for x in encode(part["text"].cast(pa.binary()).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([curve_position(x[:-1], directions) for x in ids], pa.int64()),
+                    [part["doc_id"], pa.array(curve_positions(ids, directions)),
                      pa.array([len(x) for x in ids], pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64()),
                      pa.array([(x.astype("<u2") if x.max() < 65536 else x).tobytes() for x in ids], pa.binary())],
                     names=["doc_id", "curve", "doc_tokens", "crc", "ids"])
