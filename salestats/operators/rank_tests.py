@@ -17,7 +17,7 @@ from salestats.functions.distributions import (
     corr_p_col,
     mann_whitney_p_col,
 )
-from salestats.operators.ranks import LOCAL_DISTINCT_LIMIT, distinct_bounds, midranks, value_counts
+from salestats.operators.ranks import distinct_bounds, midranks, value_counts
 
 
 def mann_whitney(df: DataFrame, value: str, is_a: Column, by: Sequence[str] = (),
@@ -34,6 +34,13 @@ def mann_whitney(df: DataFrame, value: str, is_a: Column, by: Sequence[str] = ()
                                                      is_a.alias("_is_a"))
     counts = rows.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("ties"),
                                          F.count_if(F.col("_is_a")).alias("_na"))
+    return mann_whitney_counts(counts, by, two_sided, alpha, exact)
+
+
+def mann_whitney_counts(counts: DataFrame, by: Sequence[str] = (), two_sided: bool = False,
+                        alpha: float = 0.05, exact: bool = True) -> DataFrame:
+    """:func:`mann_whitney` from one row per key and value: _v, ties (rows) and _na (rows of sample a)."""
+    by = list(by)
     ranked = midranks(counts, "_v", by)
     agg = ranked.groupBy(*by).agg(
         F.sum("_na").alias("n_a"),
@@ -129,56 +136,36 @@ def kruskal_wallis(df: DataFrame, value: str, group: str, by: Sequence[str] = ()
                       F.coalesce("n_excluded", F.lit(0)).cast("bigint").alias("n_excluded"))
 
 
-# Largest rank table (distinct values of one column over all keys) joined to
-# the rows by broadcast; larger ones are joined to the pair counts by shuffle.
+# Largest rank table of a whole column (one row per distinct value) that is
+# broadcast to the rows.
 BROADCAST_RANKS_LIMIT = 1_000_000
 
 
 def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Spearman's rho (Pearson of midranks) per key, over rows where both are non-null.
 
-    Each column is ranked on its own value-count table.  When both rank
-    tables are small (their distinct count is checked first) they are
-    broadcast to the rows and the Pearson coefficient of the two rank columns
-    comes from Spark's co-moment aggregates, with no shuffle of rows.
-    Otherwise rows are first counted per distinct (x, y) pair and the ranks
-    are joined to that pair table.  Returns (by..., n, rho, p_value); rho is
-    null for n < 3 or a constant column.
+    Each column is ranked on its own value-count table, and the ranks are
+    joined to the counts of distinct (x, y) pairs, so no row is shuffled.
+    Returns (by..., n, rho, p_value); rho is null for n < 3 or a constant column.
     """
     by = list(by)
     rows = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    cx = value_counts(rows, "_x", by)
-    cy = value_counts(rows, "_y", by)
-    bounds = distinct_bounds(rows, ["_x", "_y"])
-    small = max(bounds.values()) <= BROADCAST_RANKS_LIMIT
-    rx = midranks(cx, "_x", by, local=bounds["_x"] <= LOCAL_DISTINCT_LIMIT).select(
-        *by, "_x", F.col("midrank").alias("_rx"))
-    ry = midranks(cy, "_y", by, local=bounds["_y"] <= LOCAL_DISTINCT_LIMIT).select(
-        *by, "_y", F.col("midrank").alias("_ry"))
-    if small:
-        j = rows.join(F.broadcast(rx), on=[*by, "_x"]).join(F.broadcast(ry), on=[*by, "_y"])
-        agg = j.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.regr_sxy("_ry", "_rx").alias("_sxy"), F.regr_sxx("_ry", "_rx").alias("_sxx"),
-            F.regr_syy("_ry", "_rx").alias("_syy"))
-        cov, vx, vy = F.col("_sxy"), F.col("_sxx"), F.col("_syy")
-        scale_x = scale_y = F.lit(1.0)
-    else:
-        pairs = rows.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_c"))
-        j = pairs.join(rx, on=[*by, "_x"]).join(ry, on=[*by, "_y"])
-        agg = j.groupBy(*by).agg(
-            F.sum("_c").alias("n"),
-            F.sum(F.col("_c") * F.col("_rx")).alias("_sx"),
-            F.sum(F.col("_c") * F.col("_ry")).alias("_sy"),
-            F.sum(F.col("_c") * F.col("_rx") * F.col("_rx")).alias("_sxx"),
-            F.sum(F.col("_c") * F.col("_ry") * F.col("_ry")).alias("_syy"),
-            F.sum(F.col("_c") * F.col("_rx") * F.col("_ry")).alias("_sxy"))
-        n = F.col("n").cast("double")
-        cov = F.col("_sxy") - F.col("_sx") * F.col("_sy") / n
-        vx = F.col("_sxx") - F.col("_sx") * F.col("_sx") / n
-        vy = F.col("_syy") - F.col("_sy") * F.col("_sy") / n
-        scale_x, scale_y = F.abs(F.col("_sxx")), F.abs(F.col("_syy"))
+    pairs = rows.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_c"))
+    rx = midranks(value_counts(rows, "_x", by), "_x", by).select(*by, "_x", F.col("midrank").alias("_rx"))
+    ry = midranks(value_counts(rows, "_y", by), "_y", by).select(*by, "_y", F.col("midrank").alias("_ry"))
+    agg = pairs.join(rx, on=[*by, "_x"]).join(ry, on=[*by, "_y"]).groupBy(*by).agg(
+        F.sum("_c").alias("n"),
+        F.sum(F.col("_c") * F.col("_rx")).alias("_sx"),
+        F.sum(F.col("_c") * F.col("_ry")).alias("_sy"),
+        F.sum(F.col("_c") * F.col("_rx") * F.col("_rx")).alias("_sxx"),
+        F.sum(F.col("_c") * F.col("_ry") * F.col("_ry")).alias("_syy"),
+        F.sum(F.col("_c") * F.col("_rx") * F.col("_ry")).alias("_sxy"))
+    n = F.col("n").cast("double")
+    cov = F.col("_sxy") - F.col("_sx") * F.col("_sy") / n
+    vx = F.col("_sxx") - F.col("_sx") * F.col("_sx") / n
+    vy = F.col("_syy") - F.col("_sy") * F.col("_sy") / n
+    scale_x, scale_y = F.col("_sxx"), F.col("_syy")
     ok = (F.col("n") >= 3) & (vx > F.lit(1e-9) * scale_x) & (vy > F.lit(1e-9) * scale_y)
     rho = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx * vy))))
     out = agg.withColumn("rho", rho)
@@ -212,7 +199,7 @@ def _with_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     bounds = distinct_bounds(df, list(columns))
     out = df
     for c in columns:
-        ranks = midranks(value_counts(df, c), c, local=bounds[c] <= LOCAL_DISTINCT_LIMIT).select(
+        ranks = midranks(value_counts(df, c), c).select(
             c, F.col("midrank").alias(f"_r_{c}"))
         side = F.broadcast(ranks) if bounds[c] <= BROADCAST_RANKS_LIMIT else ranks
         out = out.join(side, on=c, how="inner")

@@ -11,8 +11,8 @@ is taken in two levels: values are cut into ``n_buckets`` ranges by
 approximate quantiles of the distinct values, each bucket gets a running sum
 inside its own window partition, and a small table of bucket totals supplies
 each bucket's offset.  Only bounded lists (at most ``n_buckets`` cut points and
-bucket offsets) reach the Spark driver.  When a check of the distinct count
-shows few values per key, a single window per key replaces the two levels.
+bucket offsets) reach the Spark driver.  The number of ranges follows the
+number of distinct values, so a task sorts about as many at every size.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: Distinct values that one range holds, about.
+VALUES_PER_BUCKET = 2_000_000
 
-# Largest number of distinct values one key may have for its ranks or
-# quantiles to be computed inside a single task (a sorted window or Spark's
-# ``percentile`` buffer).  Above it the two-level distributed path is used.
+# Largest number of distinct values for which quantiles come from Spark's
+# ``percentile``, whose buffer holds a key's distinct values in one task.
 LOCAL_DISTINCT_LIMIT = 2_000_000
 
 
@@ -55,7 +55,7 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = (),
             .agg(F.count(F.lit(1)).alias(count_col)))
 
 
-def split_points(counts: DataFrame, value: str, n_buckets: int = DEFAULT_BUCKETS) -> list[float]:
+def split_points(counts: DataFrame, value: str, n_buckets: int) -> list[float]:
     """At most ``n_buckets - 1`` increasing cut points with roughly equal numbers
     of distinct values between them (a bounded list, collected once)."""
     if n_buckets <= 1:
@@ -85,8 +85,7 @@ def distinct_bounds(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
 
 
 def add_cumulative(counts: DataFrame, value: str, by: Sequence[str] = (),
-                   count_col: str = "ties", n_buckets: int = DEFAULT_BUCKETS,
-                   local: bool | None = None) -> DataFrame:
+                   count_col: str = "ties", n_buckets: int | None = None) -> DataFrame:
     """Add ``cum``: the number of rows of the key with a value at or below this one.
 
     ``counts`` must hold one row per (by..., value).  The result keeps every
@@ -95,14 +94,13 @@ def add_cumulative(counts: DataFrame, value: str, by: Sequence[str] = (),
     one aggregate each; the running sums themselves stay distributed.
     """
     by = list(by)
-    if local is None:
-        local = n_buckets <= 1 or distinct_bound(counts, value) <= LOCAL_DISTINCT_LIMIT
-    if local:
-        # Few distinct values: one window per key, no bucketing.
+    if n_buckets is None:
+        n_buckets = -(-distinct_bound(counts, value) // VALUES_PER_BUCKET)
+    splits = split_points(counts, value, n_buckets)
+    if not splits:  # a single range has nothing before it
         w = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding,
                                                               Window.currentRow)
         return counts.withColumn("cum", F.sum(count_col).over(w).cast("bigint"))
-    splits = split_points(counts, value, n_buckets)
     with_bucket = counts.withColumn("_b", _bucket_of(F.col(value).cast("double"), splits))
     within = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -128,8 +126,7 @@ def add_cumulative(counts: DataFrame, value: str, by: Sequence[str] = (),
 
 
 def midranks(counts: DataFrame, value: str, by: Sequence[str] = (),
-             count_col: str = "ties", n_buckets: int = DEFAULT_BUCKETS,
-             local: bool | None = None) -> DataFrame:
+             count_col: str = "ties", n_buckets: int | None = None) -> DataFrame:
     """Add ``cum``, ``midrank`` and ``tie_term`` to a value-count table.
 
     midrank = cum - (ties - 1) / 2 is the average of the 1-based ascending
@@ -137,20 +134,20 @@ def midranks(counts: DataFrame, value: str, by: Sequence[str] = (),
     the cube overflows a bigint on large tables).
     """
     t = F.col(count_col).cast("double")
-    return (add_cumulative(counts, value, by, count_col, n_buckets, local)
+    return (add_cumulative(counts, value, by, count_col, n_buckets)
             .withColumn("midrank", F.col("cum").cast("double") - (t - 1.0) / 2.0)
             .withColumn("tie_term", t * t * t - t))
 
 
 def amount_midranks(df: DataFrame, value: str = "amount", by: Sequence[str] = (),
-                    n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    n_buckets: int | None = None) -> DataFrame:
     """Midrank table of one column: (by..., value, ties, cum, midrank, tie_term)."""
     return midranks(value_counts(df, value, by), value, by, "ties", n_buckets)
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, by: Sequence[str] = (),
-                    n_buckets: int = DEFAULT_BUCKETS, counts: DataFrame | None = None) -> DataFrame:
+                    n_buckets: int | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Linearly interpolated quantiles at position (n - 1)·q, computed exactly.
 
     Order statistics are read from the cumulative value-count table, so no

@@ -45,29 +45,25 @@ def channel_comparison_by_store(prepared: DataFrame, label_a: str = "APP", label
                     F.coalesce("status", F.lit("missing_side")).alias("status")))
 
 
-MAX_PAIR_LEVELS = 64
-
-
 def channel_pairs(prepared: DataFrame, value: str = "amount") -> DataFrame:
     """Two-sided Mann-Whitney of ``value`` for every pair of channels (a < b).
 
-    Each row is repeated once for every pair its channel belongs to, so the
-    work is (k - 1) times the rows for k channels; the channel list is a
-    small category, checked to hold at most ``MAX_PAIR_LEVELS`` levels.
+    Rows are counted by channel and value first; only these counts are repeated
+    for every pair that a channel belongs to.
     """
     rows = prepared.where(F.col("channel").isNotNull() & F.col(value).isNotNull())
     channels = sorted(r["channel"] for r in rows.select("channel").distinct().collect())
-    if len(channels) > MAX_PAIR_LEVELS:
-        raise ValueError(f"{len(channels)} channel levels; pairwise tests need at most {MAX_PAIR_LEVELS}")
     members = [(a, b, c) for i, a in enumerate(channels) for b in channels[i + 1:] for c in (a, b)]
     spark = prepared.sparkSession
     if not members:
         return spark.createDataFrame([], "channel_a string, channel_b string, n_a bigint, n_b bigint, "
                                          "u double, p_value double, effect double")
     member = spark.createDataFrame(members, "channel_a string, channel_b string, channel string")
-    expanded = rows.select("channel", value).join(F.broadcast(member), on="channel")
-    res = rank_tests.mann_whitney(expanded, value, F.col("channel") == F.col("channel_a"),
-                                  by=["channel_a", "channel_b"], two_sided=True)
+    counts = rows.groupBy("channel", F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    of_a = F.when(F.col("channel") == F.col("channel_a"), F.col("_c")).otherwise(0)
+    expanded = counts.join(member, on="channel").groupBy("channel_a", "channel_b", "_v").agg(
+        F.sum("_c").alias("ties"), F.sum(of_a).alias("_na"))
+    res = rank_tests.mann_whitney_counts(expanded, ["channel_a", "channel_b"], two_sided=True)
     return res.select("channel_a", "channel_b", "n_a", "n_b", "u", "p_value", "effect")
 
 

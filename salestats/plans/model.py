@@ -51,7 +51,7 @@ def store_levels(prepared: DataFrame, k: int = TOP_STORES) -> DataFrame:
 def encoding(prepared: DataFrame) -> Encoding:
     channels = sorted(r["channel"] for r in
                       prepared.where(F.col("channel").isNotNull()).select("channel").distinct().collect())
-    buckets = sorted({r["bucket"] for r in store_levels(prepared).select("bucket").collect()})
+    buckets = sorted({r["bucket"] for r in store_levels(prepared).select("bucket").distinct().collect()})
     med = prepared.agg(F.percentile("age", 0.5).alias("m")).first()["m"]
     return Encoding(channels, buckets, med)
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from salestats.operators import cleaning, derive
 from salestats.operators.ranks import column_quantiles
+from salestats.session import scratch_path
 from salestats.sources.tables import TICKET_LINE_COLUMNS, TICKET_LINE_COPY_KEY, table_version, ticket_lines
 
 OUTLIER_COLUMNS = ("amount", "discount")
@@ -143,9 +144,22 @@ def distinct_valid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # Jobs over one base folder: each takes (spark, base_dir) and returns a DataFrame.
 
 
+def preparation_tables(spark: SparkSession, base_dir: str) -> list[tuple[str, DataFrame]]:
+    """The prepared sales and the report on them, as named tables.
+
+    The report says how many rows each cleaning step removed, which values were
+    missing and how they were treated, and the outlier fences with their counts.
+    """
+    return [("prepared_sales", prepared_sales(spark, base_dir)), ("cleaning_steps", cleaning_steps(spark, base_dir)),
+            ("missing_values", missing_values(spark, base_dir)), ("outliers", outlier_report(spark, base_dir))]
+
+
 def prepare_sales_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The prepared sale lines with derived columns, outlier flag and z-scores."""
-    return prepared_sales(spark, base_dir)
+    """The prepared sale lines, written with their preparation report to a new folder."""
+    out_dir = scratch_path(spark, "preparation")
+    for name, df in preparation_tables(spark, base_dir):
+        df.write.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/prepared_sales")
 
 
 def valid_sale_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,8 +206,13 @@ def discount_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lines_with_birth_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid distinct lines that have a birth date, columns unchanged."""
-    return cleaning.drop_missing(distinct_valid_lines(spark, base_dir), ["birth_date"])
+    """Valid distinct lines that have a birth date, columns unchanged.
+
+    The run reports ``rows_dropped`` as an observed metric, "missing_birth_date".
+    """
+    lines = distinct_valid_lines(spark, base_dir).observe(
+        "missing_birth_date", F.count_if(F.col("birth_date").isNull()).alias("rows_dropped"))
+    return cleaning.drop_missing(lines, ["birth_date"])
 
 
 def _distinct_projection(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:

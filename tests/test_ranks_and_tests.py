@@ -16,14 +16,13 @@ def test_midranks_match_pandas_with_ties_and_nulls(spark):
     assert got == pytest.approx(want)
 
 
-def test_two_level_prefix_sum_equals_single_window(spark, monkeypatch):
+def test_two_level_prefix_sum_equals_single_window(spark):
     rng = np.random.default_rng(3)
     vals = rng.integers(0, 500, size=3000).astype(float)
     keys = rng.integers(0, 3, size=3000)
     df = spark.createDataFrame([(int(k), float(v)) for k, v in zip(keys, vals)], "k int, x double")
     counts = ranks.value_counts(df, "x", ["k"])
     local = {(r["k"], r["x"]): r["cum"] for r in ranks.add_cumulative(counts, "x", ["k"]).collect()}
-    monkeypatch.setattr(ranks, "LOCAL_DISTINCT_LIMIT", 0)
     split = {(r["k"], r["x"]): r["cum"] for r in
              ranks.add_cumulative(counts, "x", ["k"], n_buckets=16).collect()}
     whole = {r["x"]: r["cum"] for r in
@@ -34,12 +33,11 @@ def test_two_level_prefix_sum_equals_single_window(spark, monkeypatch):
         assert c == int(np.searchsorted(ordered, x, side="right"))
 
 
-def test_exact_quantiles_match_numpy(spark, monkeypatch):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     vals = rng.normal(size=1001).round(3)
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
-    monkeypatch.setattr(ranks, "LOCAL_DISTINCT_LIMIT", 0)
     row = ranks.exact_quantiles(df, "x", probs, ["a", "b", "c", "d", "e"], n_buckets=8).first()
     assert [row[n] for n in "abcde"] == pytest.approx(list(np.percentile(vals, [5, 25, 50, 75, 95])))
 
