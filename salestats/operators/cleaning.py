@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -83,24 +84,22 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def missingness_test(df: DataFrame, targets: dict[str, Sequence[str]], alpha: float = 0.05,
-                     min_side: int = 5) -> DataFrame:
+                     min_side: int = 5, filled: dict[str, float | None] | None = None) -> DataFrame:
     """Do values of a target column go missing at random?
 
     For each target and reference column the reference values of rows where
     the target is missing are compared with those where it is present, by a
-    two-sided Mann-Whitney test.  A pair with fewer than ``min_side`` values
-    on a side is skipped; a target with fewer than ``min_side`` rows on a side
-    gets no verdict.  ``mcar`` is true when no p-value falls below ``alpha``.
+    two-sided Mann-Whitney test; ``n_missing`` and ``n_present`` count them.  A
+    pair with fewer than ``min_side`` values on a side is skipped; a target with
+    fewer than ``min_side`` rows on a side gets no verdict.  Equal values give
+    p-value 1.  ``mcar`` is true when no p-value falls below ``alpha``.
+    ``filled`` maps a reference column to the value that replaces its nulls.
     """
-    parts = []
-    for target, refs in targets.items():
-        for ref in refs:
-            parts.append(df.select(F.lit(target).alias("target"), F.lit(ref).alias("ref_column"),
-                                   F.col(target).isNull().alias("is_missing"),
-                                   F.col(ref).cast("double").alias("value")))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    pairs = F.array(*[F.struct(F.lit(target).alias("target"), F.lit(ref).alias("ref_column"),
+                               F.col(target).isNull().alias("is_missing"),
+                               F.coalesce(F.col(ref), F.lit((filled or {}).get(ref))).cast("double").alias("value"))
+                      for target, refs in targets.items() for ref in refs])
+    long = df.select(F.inline(pairs))
     by = ["target", "ref_column"]
     side_rows = long.groupBy(by).agg(
         F.count_if(F.col("is_missing")).alias("n_missing"),
@@ -120,8 +119,9 @@ def missingness_test(df: DataFrame, targets: dict[str, Sequence[str]], alpha: fl
                           & (F.coalesce("vb", F.lit(0)) >= min_side))
               .withColumn("u", F.when(F.col("ok"), F.col("ra") - F.col("va").cast("double") * (F.col("va") + 1) / 2.0)))
     tested = tested.withColumn(
-        "p_value", F.when(F.col("ok"), mann_whitney_p_col("u", "va", "vb", "tie", two_sided=True)
-                          .getField("p_value")))
+        "p_value", F.when(F.col("ok"), F.coalesce(
+            mann_whitney_p_col("u", "va", "vb", "tie", two_sided=True, exact_large=math.inf).getField("p_value"),
+            F.lit(1.0))))
     verdict = tested.groupBy("target").agg(
         F.min("n_missing").alias("_nm"), F.min("n_present").alias("_np"),
         F.count("p_value").alias("_tested"),
@@ -131,6 +131,6 @@ def missingness_test(df: DataFrame, targets: dict[str, Sequence[str]], alpha: fl
         .when(F.col("_tested") == 0, F.lit(None))
         .otherwise(F.col("_rejects") == 0)).select("target", "mcar")
     return (tested.join(verdict, on="target", how="left")
-            .select("target", "ref_column", F.col("n_missing").cast("bigint"),
-                    F.col("n_present").cast("bigint"), F.col("u").cast("double"),
+            .select("target", "ref_column", F.coalesce("va", F.lit(0)).cast("bigint").alias("n_missing"),
+                    F.coalesce("vb", F.lit(0)).cast("bigint").alias("n_present"), F.col("u").cast("double"),
                     F.col("p_value").cast("double"), F.col("mcar").cast("boolean")))

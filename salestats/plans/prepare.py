@@ -19,6 +19,7 @@ never pass through the Spark driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -192,10 +193,13 @@ def missing_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def missing_at_random(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mann-Whitney check of whether discount and birth date go missing at random."""
+    """Mann-Whitney check of whether discount and birth date go missing at random.
+
+    As in the preparation, missing discounts are filled before birth dates are looked at.
+    """
     rows = distinct_valid_lines(spark, base_dir)
     targets = {"discount": ["amount", "units"], "birth_date": ["amount", "units", "discount"]}
-    return cleaning.missingness_test(rows, targets)
+    return cleaning.missingness_test(rows, targets, filled={"discount": cleaning.median_value(rows, "discount")})
 
 
 def discount_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -288,6 +292,41 @@ def cleaning_steps(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("order", "step", "rows_in", "rows_out", "removed"))
 
 
+def report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the preparation did, as rows of section, subject, metric and value."""
+    def rows(df: DataFrame, section: str, subject: str, metrics: dict[str, str]) -> DataFrame:
+        stacked = F.array(*[F.struct(F.lit(name).alias("metric"), F.col(c).cast("double").alias("value"))
+                            for name, c in metrics.items()])
+        return df.select(F.lit(section).alias("section"), F.col(subject).alias("subject"), F.inline(stacked))
+
+    names = F.create_map(*[F.lit(x) for x in ("loaded", "loaded", "valid_rows", "valid", "dedup_rows", "distinct",
+                                              "drop_missing_birth_date", "prepared")])
+    steps = cleaning_steps(spark, base_dir).withColumn("step", names[F.col("step")])
+    treated = F.col("column_name").isin("discount", "birth_date")
+    verdicts = missing_at_random(spark, base_dir).groupBy("target").agg(F.first("mcar").cast("int").alias("mcar"))
+    channels = prepared_sales(spark, base_dir).where(F.col("channel").isNotNull()).groupBy("channel").count()
+    outliers, any_of = outlier_report(spark, base_dir), F.col("measure") == "any"
+    fences = {"lower_fence": "lower_fence", "upper_fence": "upper_fence", "n_outliers": "n_outliers"}
+    parts = [rows(steps, "rows", "step", {"n": "rows_out"}),
+             rows(missing_values(spark, base_dir).where(treated), "missing", "column_name", {"n_missing": "n_missing"}),
+             rows(verdicts, "missing", "target", {"mcar": "mcar"}),
+             rows(channels, "channels", "channel", {"n": "count"}),
+             rows(outliers.where(~any_of), "outliers", "measure", fences),
+             rows(outliers.where(any_of), "outliers", "measure",
+                  {"n_outliers": "n_outliers", "pct_outliers": "pct_outliers"}),
+             rows(scaling_stats(spark, base_dir), "scaling", "measure",
+                  {"median": "median", "mean": "mean", "scale": "scale"})]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def preparation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report on one preparation, written next to the prepared table that it describes."""
+    out_dir = scratch_path(spark, "preparation-report")
+    for name, df in (("prepared_sales", prepared_sales(spark, base_dir)), ("report", report_rows(spark, base_dir))):
+        df.write.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their own names),
 # stating independently what the jobs above return.
