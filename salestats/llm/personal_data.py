@@ -155,8 +155,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fitted_judge(docs: DataFrame, most: int = MOST_EXAMPLES) -> tuple[str, list[float]]:
     """SQL for the probability of a candidate ``c``, and the threshold of each kind."""
-    chosen = docs.select(F.xxhash64("doc_id").alias("key"), "text").where("text is not null")
-    chosen = chosen.orderBy("key").select("key", F.substring("text", 1, 4000).alias("text")).limit(most)
+    texts = docs.where("text is not null").select(F.xxhash64("doc_id").alias("key"), F.substring("text", 1, 4000).alias("text"))
+    # Keys are chosen first, so that only the chosen texts leave their tasks.
+    keys = texts.select("key").orderBy("key").limit(most)
+    chosen = texts.join(F.broadcast(keys), "key", "left_semi").orderBy("key").limit(most)
     rows = stored(chosen.mapInArrow(_examples, ", ".join(f"{c} double" for c in ["label", *FEATURES]))
                   .withColumn("apart", F.rand(3) < 0.3), "examples")
     if rows.select("label").distinct().count() < 2:
