@@ -4,7 +4,7 @@ import re
 import zlib
 
 from salestats.llm import toxicity
-from salestats.llm.licenses import license_matches, notices
+from salestats.llm.licenses import document_licenses, license_matches, notices
 from salestats.llm.personal_data import document_personal_data, personal_data, strict_spans
 from salestats.llm.secret_scan import document_secrets, mask_secrets, with_secrets
 
@@ -83,6 +83,33 @@ def test_licenses_verbatim_changed_and_absent(spark):
         1: {"GPL-3.0-only"}, 2: {"Apache-2.0", "CC-BY-NC-4.0"}, 3: {"MIT"}}
 
 
+def test_license_headers_and_short_notices(spark):
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} "
+              "License as published by\n# the Free Software Foundation, either version {} of the License, or\n"
+              "# (at your option) any later version.\n")
+    texts = {header.format("General Public", "3"): {"GPL-3.0-or-later"},
+             header.format("General Public", "2"): {"GPL-2.0-or-later"},
+             header.format("Lesser General Public", "2.1"): {"LGPL-2.1-or-later"},
+             header.format("Affero General Public", "3"): {"AGPL-3.0-or-later"},
+             "Released under the MIT License.": {"MIT"}, "It is distributed under the terms of the MIT license": {"MIT"},
+             "Code: licensed under the MIT License. Text: licensed under CC BY 4.0.": {"MIT", "CC-BY-4.0"},
+             "They met under the old licence.": set()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {k: set() for k in range(len(texts))}
+    for r in license_matches(docs, notices(spark)).collect():
+        found[r.doc_id].add(r.license_id)
+    assert list(found.values()) == list(texts.values())
+
+
+def test_every_notice_of_the_corpus_gets_its_license(spark, data_root):
+    lines = {"GNU General Public License, version 3": "GPL-3.0-only", "CC BY-NC 4.0": "CC-BY-NC-4.0",
+             "MIT License": "MIT", "Apache License, Version 2.0": "Apache-2.0"}
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").collect()}
+    expected = {i: sorted(name for line, name in lines.items() if line in text) for i, text in texts.items()}
+    assert sum(map(bool, expected.values())) > 200
+    assert {r.doc_id: r.licenses for r in document_licenses(spark, f"{data_root}/sf0.1").collect()} == expected
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
