@@ -5,8 +5,10 @@ segments at fixed hash values.  Two sets that are similar enough differ in
 fewer shingles than there are segments, so they agree in a whole segment.
 
 * Documents with the same set become one group, so copies cost one row.
-* Groups that share a segment form candidate clusters.  A segment has several
-  shingles, so a passage that many documents share rarely fills one.
+* Groups that share a segment are candidates.  Segments with few shingles are
+  left out, so a passage that many documents share rarely fills one.
+* Candidates stay only if their sizes and bitmaps allow the similarity: each
+  differing shingle changes at most one bit.  What stays forms small clusters.
 * Members of a cluster are compared in blocks of bounded size by matrix
   products, which return one row per member instead of a row per pair.
 """
@@ -18,6 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +28,10 @@ from salestats.llm.components import connected_components
 from salestats.llm.tables import documents, stored
 from salestats.llm.words import hash_words, mixed, shingle_sets
 
-#: Segments without any shingle that a pair may have in common.
-EMPTY_SEGMENTS = 2
+#: Poorest segments left out of each set: this many, and one for so many differing shingles.
+POOR_SEGMENTS, DIFFERING_A_POOR = 2, 6
+#: Bits that tell whether an odd number of a set's shingles fall on them.
+PARITY_BITS = 1024
 #: Bounds of a block of members that one task compares.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 1_000_000
 PRODUCT_COLUMNS = 2048
@@ -51,11 +56,19 @@ def size_class_limits(percent: int, largest: int) -> list[int]:
     return limits
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """Bitmap in which two sets differ by at most as many bits as they differ by shingles."""
+    counts = np.bincount((mixed(shingles) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def segment_keys(shingles: np.ndarray, percent: int, limits: list[int]) -> np.ndarray:
     """Keys of a sorted set, of which any similar but different set has one too.
 
     Keys hold the size class, the segment's number and its shingles.  A set
-    near the upper end of its class also gets keys of the next one.
+    near the upper end of its class also gets keys of the next one.  Similar
+    sets agree in more segments than are left out as poor, so one they agree in
+    is rich enough for both.
     """
     size = len(shingles)
     own = int(np.searchsorted(limits, size, side="right")) - 1
@@ -64,15 +77,15 @@ def segment_keys(shingles: np.ndarray, percent: int, limits: list[int]) -> np.nd
         differing = 2 * (limits[level + 1] - 1) * (100 - percent) // (100 + percent)
         if not differing:
             continue  # only equal sets are similar
-        segments = differing + 1 + EMPTY_SEGMENTS
+        poor = POOR_SEGMENTS + differing // DIFFERING_A_POOR
+        segments = differing + 1 + poor
         cuts = np.searchsorted(shingles, np.arange(1, segments, dtype=np.uint64) * np.uint64((1 << 64) // segments))
         edges = np.concatenate([[0], cuts, [size]])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles), dtype=np.uint64)])
-        filled = edges[1:] > edges[:-1]
-        if segments - filled.sum() > EMPTY_SEGMENTS:
-            filled[:] = True
+        filled = np.diff(edges)
+        rich = filled >= np.partition(filled, poor)[poor]
         number = np.arange(segments, dtype=np.uint64) + np.uint64(level << 32)
-        keys.append(mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(number))[filled])
+        keys.append(mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(number))[rich])
     return np.concatenate(keys)
 
 
@@ -88,8 +101,42 @@ def _signatures(width: int, percent: int) -> Callable:
                 pa.array(np.concatenate([np.empty(0, np.int64), *keys])))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([fingerprint(s) for s in sets], pa.int64()), lists],
-                names=["doc_id", "n_shingles", "set_key", "keys"])
+                 pa.array([fingerprint(s) for s in sets], pa.int64()), lists,
+                 pa.array([parity_bitmap(s) for s in sets], pa.binary())],
+                names=["doc_id", "n_shingles", "set_key", "keys", "bitmap"])
+    return run
+
+
+def possibly_similar(sizes: np.ndarray, bitmaps: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the first one reachable over pairs that sizes and bitmaps allow to be similar."""
+    first, left = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(left):
+        start, left = left[0], left[1:]
+        waiting = [start]
+        while waiting and len(left):
+            at = waiting.pop()
+            differing = np.bitwise_count(bitmaps[left] ^ bitmaps[at]).sum(axis=1, dtype=np.int64)
+            near = ((100 + percent) * differing <= (100 - percent) * (sizes[left] + sizes[at])) & (
+                100 * np.minimum(sizes[left], sizes[at]) >= percent * np.maximum(sizes[left], sizes[at]))
+            first[left[near]] = start
+            waiting += left[near].tolist()
+            left = left[~near]
+    return first
+
+
+def _possible_links(percent: int) -> Callable:
+    """A link from each member of a candidate group to the first it may be similar to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch["members"].flatten()
+            ids, sizes = (members.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+            bitmaps = np.frombuffer(b"".join(members.field(2).to_pylist()), np.uint64).reshape(len(ids), PARITY_BITS // 64)
+            edges = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["members"]).to_numpy())]).astype(int)
+            first = np.arange(len(ids))
+            for low, high in zip(edges[:-1], edges[1:]):
+                first[low:high] = low + possibly_similar(sizes[low:high], bitmaps[low:high], percent)
+            linked = first != np.arange(len(ids))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[first[linked]])], names=["a", "b"])
     return run
 
 
@@ -168,8 +215,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
     ``docs`` needs doc_id (whole number) and text; other columns are ignored.
     Words are lower-cased (A-Z) runs without white space.  Two documents are
     linked when 100 * |intersection| >= percent * |union| of their shingle
-    sets.  Lower percentages make shorter segments and so more candidates.  Returns doc_id, n_shingles, component_id (smallest doc_id reachable
-    over links) and n_links (other distinct sets the document's set links to).
+    sets.  Lower percentages make shorter segments and so more candidates.
+    Returns doc_id, n_shingles, component_id (smallest doc_id reachable over
+    links) and n_links (other distinct sets the document's set links to).
 
     A document without words, or a null text, is linked with nothing.  Repeated
     rows are returned as often as they come.  A row without a doc_id gets the
@@ -177,12 +225,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
     """
     docs = docs.select("doc_id", "text")
     signed = stored(docs.mapInArrow(_signatures(width, percent),
-                                    "doc_id long, n_shingles long, set_key long, keys array<long>"), "signatures")
+                                    "doc_id long, n_shingles long, set_key long, keys array<long>, bitmap binary"), "signatures")
     groups = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")), "groups")
+        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap")), "groups")
     entries = groups.select("first_id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.min("first_id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    clusters = connected_components(entries.join(shared, "key").select(F.col("first_id").alias("a"), "b"))
+    # Near copies share many keys: one key is enough for each set of groups.
+    shared = entries.groupBy("key").agg(
+        F.min("first_id").alias("low"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(first_id))").alias("ids")).where(
+        "n > 1").groupBy("low", "n", "ids").agg(F.min("key").alias("key")).select("key")
+    candidates = entries.join(shared, "key").join(groups.select("first_id", "n_shingles", "bitmap"), "first_id").groupBy(
+        "key").agg(F.collect_list(F.struct("first_id", "n_shingles", "bitmap")).alias("members"))
+    clusters = connected_components(candidates.select("members").mapInArrow(_possible_links(percent), "a long, b long"))
 
     members = stored(clusters.join(groups.select(F.col("first_id").alias("node"), "set_key", "n_shingles"), "node"),
                      "members")
@@ -201,7 +254,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
              .join(reached.withColumnRenamed("node", "first_id"), "first_id", "left")
              .join(links, "first_id", "left")
              .select("n_shingles", "set_key", F.coalesce("component", "first_id").alias("component_id"), "n_links"))
-    return signed.drop("keys").join(found, ["n_shingles", "set_key"], "left").select(
+    return signed.drop("keys", "bitmap").join(found, ["n_shingles", "set_key"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
@@ -214,9 +267,8 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, that with the smallest id.
 
-    Ninety percent of three-word shingles is about as strict as 84 percent of
-    five-word ones.
+    Near duplicates share 80 percent of their five-word shingles.
     """
-    groups = near_duplicate_groups(docs)
+    groups = near_duplicate_groups(docs, width=5, percent=80)
     kept = groups.where("component_id = doc_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)

@@ -72,6 +72,12 @@ def test_empty_tables_repeated_rows_and_missing_ids(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 9]
 
 
+def test_a_copy_with_an_added_passage_is_removed(spark):
+    words = [f"w{k}" for k in range(460)]
+    docs = spark.createDataFrame([(1, " ".join(words[:400]), ""), (2, " ".join(words), ""), (3, "something else", "")], SCHEMA)
+    assert sorted(r.doc_id for r in one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(10, 60)] + [(100, 100 + k) for k in range(1, 40)] + [(7, 7), (None, 3)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long"))

@@ -17,7 +17,8 @@ def test_stages_take_effect(spark, data_root):
         if name != "packing":
             assert docs.columns == columns and counts[-1] <= counts[-2]
         if name == "near_duplicates":
-            assert near_duplicate_groups(docs).where("component_id <> doc_id").count() == 0
+            for width, percent in ((5, 80), (3, 90)):
+                assert near_duplicate_groups(docs, width, percent).where("component_id <> doc_id").count() == 0
         if name == "decontamination":
             benchmark = spark.read.parquet(f"{base}/benchmark.parquet")
             assert contained_passages(docs, benchmark).where("size(spans) > 0").count() == 0
