@@ -30,6 +30,8 @@ MOST_LABELLED = 6000
 #: A term must occur in this share of toxic documents, and in three of them.
 LEAST_SHARE, LEAST_DOCUMENTS, LEAST_LOG_ODDS = 0.02, 3, 3.0
 MOST_TERMS = 5000
+#: A stem is dropped if one longer term has this share of its toxic documents.
+EXPLAINED = 0.8
 STEM_LETTERS = (4, 5, 6, 7, 8)
 #: Terms shorter than this must be spelled right; longer ones may differ by one letter.
 FUZZY_LETTERS = 5
@@ -109,7 +111,12 @@ def _document_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learned_terms(labelled: DataFrame) -> list[str]:
-    """Words and stems (with *) that are far more frequent in toxic documents."""
+    """Words and stems (with *) that are far more frequent in toxic documents.
+
+    Full words stay beside their stems, as only they match misspelled.  A stem
+    stays if no single word or longer stem explains its hits, so that it stands
+    for several forms and not for one word and whatever else begins like it.
+    """
     totals = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     counts = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(_document_terms, "term string, toxic int")
@@ -117,12 +124,10 @@ def learned_terms(labelled: DataFrame) -> list[str]:
     odds = F.log((F.col("hits") + 0.5) / (toxic + 1)) - F.log((F.col("n") - F.col("hits") + 0.5) / (clean + 1))
     chosen = (counts.where(F.col("hits") >= max(LEAST_DOCUMENTS, math.ceil(LEAST_SHARE * toxic)))
               .where(odds >= LEAST_LOG_ODDS).orderBy(F.desc("hits"), "term").limit(MOST_TERMS))
-    terms = sorted((r.term for r in chosen.collect()), key=lambda t: (len(t.rstrip("*")), t))
-    kept: list[str] = []
-    for term in terms:  # a stem stands for everything that begins with it
-        if not any(k.endswith("*") and term.startswith(k[:-1]) for k in kept if k != term):
-            kept.append(term)
-    return kept
+    hits = {r.term: r.hits for r in chosen.collect()}
+    explained = {term[:k] + "*" for term, n in hits.items() for k in STEM_LETTERS
+                 if k < len(term.rstrip("*")) and n >= EXPLAINED * hits.get(term[:k] + "*", math.inf)}
+    return sorted(hits.keys() - explained, key=lambda t: (len(t.rstrip("*")), t))
 
 
 def _signals(lexicon) -> Callable:

@@ -132,6 +132,18 @@ def test_automaton_finds_what_edit_distance_finds():
             assert hit[0] == min(near)
 
 
+def test_learned_insults_match_misspelled_and_clean_words_do_not(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
+    terms = toxicity.learned_terms(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text").join(labels, "doc_id"))
+    print(terms)
+    lexicon = toxicity.FuzzyLexicon(terms)
+    # Misspellings made up for the test.
+    for word in ("idiot", "idiott", "stpid", "wrthless", "pathetc", "disgustin", "mron"):
+        assert lexicon.find(word), word
+    assert not [word for word in ("path", "worth", "disguise", "paths", "worthy") if lexicon.find(word)]
+
+
 def test_held_out_toxicity(spark, data_root):
     base = f"{data_root}/sf0.1"
     # Junk texts (quality 0) may have lost the words that their toxic label stands for.
