@@ -36,6 +36,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+_ANY_AT = re.compile(rf"(?i){_AT}")
 _LOOSE = {
     "email": re.compile(rf"(?i)(?<![\w.+-])[a-z0-9][\w.+-]{{0,63}}{_AT}[a-z0-9-]{{1,63}}(?:{_DOT}[a-z0-9-]{{2,63}}){{1,4}}(?![\w-])"),
     "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?: ?(?:\.|\[\.\]|\(\.\)) ?[0-9]{1,3}){3}(?![\w.]*[0-9])"),
@@ -97,7 +98,7 @@ def candidates(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int,
     """Spans that the generators propose, without those that touch a strict span.  They may overlap."""
     found, numbers = [], bool(_DIGIT.search(text))
     for kind, name in enumerate(KINDS):
-        if numbers if kind else "@" in text or re.search(r"(?i)[\[( ]dot[\]) ]", text):
+        if numbers if kind else _ANY_AT.search(text):
             found += [(m.start(), kind, m.end()) for m in _LOOSE[name].finditer(text)]
     return [c for c in found if not any(c[0] < end and start < c[2] for start, _, end in strict)]
 

@@ -5,7 +5,7 @@ import zlib
 
 from salestats.llm import toxicity
 from salestats.llm.licenses import document_licenses, license_matches, notices
-from salestats.llm.personal_data import document_personal_data, personal_data, strict_spans
+from salestats.llm.personal_data import candidates, document_personal_data, personal_data, strict_spans
 from salestats.llm.secret_scan import document_secrets, mask_secrets, with_secrets
 
 DOCS = "doc_id long, text string, source string, n_chars long, secrets string"
@@ -43,6 +43,12 @@ def test_variants_are_found_and_ordinary_numbers_left_alone(spark, data_root):
     assert not found[-3].spans and not found[-4].spans and not found[-5].spans
 
 
+def test_each_disguised_at_sign_is_proposed_by_itself():
+    # Addresses made up for the test.
+    for value in ("jane [at] example.com", "jane (at) example.com", "jane at example.com", "jane[at]example.com"):
+        assert candidates(f"write to {value} today", []) == [(9, 0, 9 + len(value))]
+
+
 def test_personal_data_of_the_corpus(spark, data_root):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
     for r in document_personal_data(spark, f"{data_root}/sf0.001").collect():
