@@ -194,12 +194,20 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc_id", "strict", "loose"])
 
 
+#: SQL for the spans of ``loose`` by falling probability, without those that overlap one kept before.
+MOST_PROBABLE = (
+    "aggregate(array_sort(transform(loose, c -> struct(-c.p as p, c.start as start, c.kind as kind, c.`end` as `end`))), "
+    "cast(array() as array<struct<start: int, kind: int, `end`: int>>), (kept, c) -> "
+    "if(exists(kept, k -> k.start < c.`end` and c.start < k.`end`), kept, "
+    "concat(kept, array(struct(c.start as start, c.kind as kind, c.`end` as `end`)))))")
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data: doc_id, strict and all spans, each by start and then kind.
 
     A span is (start, kind, end): code points, end exclusive, kind a number in
-    ``KINDS``.  Of overlapping accepted candidates the most probable stays.  A
-    null text has no spans; repeated rows stay; other columns are ignored.
+    ``KINDS``.  Accepted candidates are taken by falling probability, unless they
+    overlap one taken before.  A null text has no spans; repeated rows stay; other columns are ignored.
     """
     judge, thresholds = fitted_judge(docs)
     limits = ", ".join(f"{t!r}D" for t in thresholds)
@@ -207,10 +215,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     scored = found.withColumn("loose", F.expr(
         f"filter(transform(loose, c -> struct(c.start, c.kind, c.`end`, {judge} as p)), "
         f"c -> c.p >= element_at(array({limits}), c.kind + 1))"))
-    best = ("filter(loose, c -> not exists(loose, d -> d.start < c.`end` and c.start < d.`end` and "
-            "(d.p > c.p or d.p = c.p and (d.start < c.start or d.start = c.start and d.kind < c.kind))))")
-    more = f"transform({best}, c -> struct(c.start as start, c.kind as kind, c.`end` as `end`))"
-    return scored.select("doc_id", "strict", F.expr(f"array_sort(concat(strict, {more}))").alias("spans"))
+    return scored.select("doc_id", "strict", F.expr(f"array_sort(concat(strict, {MOST_PROBABLE}))").alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

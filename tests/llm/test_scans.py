@@ -5,7 +5,8 @@ import zlib
 
 from salestats.llm import toxicity
 from salestats.llm.licenses import document_licenses, license_matches, notices
-from salestats.llm.personal_data import candidates, document_personal_data, personal_data, strict_spans
+from salestats.llm.personal_data import (MOST_PROBABLE, candidates, document_personal_data, personal_data,
+                                         strict_spans)
 from salestats.llm.secret_scan import document_secrets, mask_secrets, with_secrets
 
 DOCS = "doc_id long, text string, source string, n_chars long, secrets string"
@@ -49,6 +50,13 @@ def test_each_disguised_at_sign_is_proposed_by_itself():
         assert candidates(f"write to {value} today", []) == [(9, 0, 9 + len(value))]
 
 
+def test_a_span_stays_if_only_a_removed_one_overlaps_it(spark):
+    rows = spark.sql("select array(named_struct('start', 0, 'kind', 3, 'end', 10, 'p', 0.9D), "
+                     "named_struct('start', 8, 'kind', 2, 'end', 20, 'p', 0.8D), "
+                     "named_struct('start', 18, 'kind', 3, 'end', 30, 'p', 0.7D)) as loose")
+    assert [tuple(s) for s in rows.selectExpr(f"{MOST_PROBABLE} as spans").first().spans] == [(0, 3, 10), (18, 3, 30)]
+
+
 def test_personal_data_of_the_corpus(spark, data_root):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
     for r in document_personal_data(spark, f"{data_root}/sf0.001").collect():
