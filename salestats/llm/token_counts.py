@@ -27,7 +27,7 @@ from salestats.llm.tables import documents, stored
 from salestats.llm.tokens import default_vocabulary
 
 #: There are fewer common pieces than this: each makes up more than one part in so many.
-COMMON_PIECES = 100_000
+COMMON_PIECES = 1_000_000
 #: Longer pieces are never common, which bounds the size of the common ones.
 COMMON_CHARACTERS = 40
 SLICE_BYTES = 4 << 20
