@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestats.llm.batches import byte_slices
 from salestats.llm.tables import documents
 from salestats.llm.words import ALPHANUMERIC, hash_words, shingle_hashes
 from salestats.sources.tables import read_table
@@ -24,6 +25,8 @@ from salestats.sources.tables import read_table
 #: Benchmark text (UTF-8 bytes) that is sent to the executors at once.
 BLOCK_BYTES = 16 << 20
 SHINGLE_WORDS = 3
+#: Document text that is searched at once.
+SLICE_BYTES = 4 << 20
 
 
 class Windows(NamedTuple):
@@ -78,7 +81,7 @@ def _places(sorted_keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np
 def _count_shingles(block) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [(_width(w), np.unique(_window_shingles(w))) for w in block.value]
-        for batch in batches:
+        for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
             words, _ = hash_words(batch["text"].cast(pa.binary()).to_pylist(), ALPHANUMERIC)
             for width, keys in known:
                 _, found = _places(keys, shingle_hashes(words, width))
@@ -128,24 +131,29 @@ def _hits(texts: pa.Array, block: list[tuple[Windows, Keys]]) -> tuple[np.ndarra
 
 
 def _match(block) -> Callable:
+    """Add a benchmark block's spans and items to what earlier blocks found in each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
             bounds, hit, items = _hits(batch["text"], block.value)
+            for start, spans, names, found in zip(bounds, batch["spans"].to_pylist(), batch["items"].to_pylist(), items):
+                found.update(names)
+                for span in spans:
+                    hit[start + span["first"]:start + span["end"]] = True
             spans = []
             for a, b, found in zip(bounds[:-1], bounds[1:], items):
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], hit[a:b].view(np.int8), [0]]))) if found else ()
                 spans.append([{"first": int(x), "end": int(y)} for x, y in zip(edges[::2], edges[1::2])])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(bounds)),
+                [batch["doc_id"], batch["text"], pa.array(np.diff(bounds)),
                  pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
                  pa.array([sorted(found) for found in items], pa.list_(pa.string()))],
-                names=["doc_id", "n_words", "spans", "items"])
+                names=["doc_id", "text", "n_words", "spans", "items"])
     return run
 
 
 def _keep_clean(block) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
             yield batch.filter(pa.array([not found for found in _hits(batch["text"], block.value)[2]], pa.bool_()))
     return run
 
@@ -181,21 +189,18 @@ def contained_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     Words are lower-cased runs of ASCII letters, ASCII digits and characters
     beyond ASCII.  Returns doc_id, n_words, spans (first word and end, merged)
     and items (sorted ids of the items found).  Benchmark text is sent to the
-    executors in blocks of ``block_bytes``; each block is one pass over the
-    documents.  A null text has no words; items without id or text are ignored.
-    Repeated documents stay, each with its own result, as long as the benchmark
-    fits into one block; with more blocks equal rows are merged.
+    executors in blocks of ``block_bytes``, which each document passes one after
+    the other.  A null text has no words; items without id or text are ignored.
+    Every row has its own result, repeated ones and those without doc_id too.
     """
-    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, "
+    schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_words long, "
               "spans array<struct<first: long, end: long>>, items array<string>")
-    docs = docs.select("doc_id", "text")
-    found = None
-    for block in _prepared_blocks(docs, benchmark, window, block_bytes):
-        part = docs.mapInArrow(_match(block), schema)
-        found = part if found is None else _merged(found, part, schema)
-    if found is None:
-        return docs.mapInArrow(_match(docs.sparkSession.sparkContext.broadcast([])), schema)
-    return found
+    found = docs.select("doc_id", "text", F.expr("cast(array() as array<struct<first: long, end: long>>)").alias("spans"),
+                        F.expr("cast(array() as array<string>)").alias("items"))
+    nothing = docs.sparkSession.sparkContext.broadcast([])
+    for block in list(_prepared_blocks(docs.select("text"), benchmark, window, block_bytes)) or [nothing]:
+        found = found.mapInArrow(_match(block), schema)
+    return found.drop("text")
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
@@ -207,28 +212,6 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     return kept
 
 
-def _merged(left: DataFrame, right: DataFrame, schema: str) -> DataFrame:
-    """Results of two benchmark blocks, per document."""
-    def union(spans: list) -> list:
-        out: list = []
-        for first, end in sorted((s["first"], s["end"]) for s in spans):
-            if out and first <= out[-1]["end"]:
-                out[-1]["end"] = max(out[-1]["end"], end)
-            else:
-                out.append({"first": first, "end": end})
-        return out
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans = [union(s) for s in batch["spans"].to_pylist()]
-            yield batch.set_column(2, batch.schema.field(2), pa.array(spans, batch.schema.field(2).type))
-
-    both = left.unionByName(right).groupBy("doc_id", "n_words").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return both.mapInArrow(merge, schema)
-
-
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, how many of its words stand in benchmark items, and in which."""
     found = contained_passages(documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))

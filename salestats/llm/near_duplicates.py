@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestats.llm.batches import byte_slices
 from salestats.llm.components import connected_components
 from salestats.llm.tables import documents, stored
 from salestats.llm.words import hash_words, mixed, shingle_sets
@@ -35,6 +36,8 @@ PARITY_BITS = 1024
 #: Bounds of a block of members that one task compares.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 1_000_000
 PRODUCT_COLUMNS = 2048
+#: Text whose sets are made at once.
+SLICE_BYTES = 4 << 20
 #: Bits of the table that tells which documents may be candidates (4 MB).
 MEMBER_BITS = 1 << 25
 
@@ -91,7 +94,7 @@ def segment_keys(shingles: np.ndarray, percent: int, limits: list[int]) -> np.nd
 
 def _signatures(width: int, percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
             sets = _sets(batch["text"], width)
             limits = size_class_limits(percent, max(map(len, sets), default=0))
             limits += size_class_limits(percent, 2 * limits[-1])[len(limits):]
@@ -265,10 +268,14 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest id.
+    """Keep one document of each near-duplicate group, the first in the table.
 
-    Near duplicates share 80 percent of their five-word shingles.
+    Near duplicates share 80 percent of their five-word shingles.  Every row
+    counts as a document of its own, also without doc_id or with one that other
+    rows have, so a row goes only if its text resembles a kept one.  Documents
+    without words all stay.
     """
-    groups = near_duplicate_groups(docs, width=5, percent=80)
-    kept = groups.where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
+    kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestats.llm.batches import byte_slices
 from salestats.llm.tables import documents
 from salestats.llm.words import SPACES, hash_words, separator_table, shingle_hashes
 
@@ -22,6 +23,9 @@ from salestats.llm.words import SPACES, hash_words, separator_table, shingle_has
 LEAST_KEPT_SHARE = 0.5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 
+#: Text that is judged at once.
+SLICE_BYTES = 4 << 20
+
 #: Separators of navigation bars, stand-alone between short items.
 NAVIGATION_MARKS = frozenset([b"|", b">", b">>", "»".encode(), "›".encode(), "•".encode(), "·".encode()])
 #: Phrases of page furniture.  A line fails when it has one and is short.
@@ -111,7 +115,7 @@ REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
 
 
 def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
         texts = [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
         n_words, repeats = repeated_words(texts)
         chars = _count(texts, _WORD_STARTS)
@@ -151,7 +155,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     ``n_chars`` follows the text; all other columns stay as they are.
     """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
             report = next(_report(iter([batch.select(["doc_id", "text"])])))
             at = batch.schema.get_field_index("text")
             batch = batch.set_column(at, batch.schema.field(at), report["clean_text"].cast(batch.schema.field(at).type))

@@ -60,6 +60,18 @@ def test_spans_and_items_equal_a_plain_search(spark):
             assert (doc_id in clean) == (not hit)
 
 
+def test_each_row_has_its_own_result_with_one_and_with_many_blocks(spark):
+    items = [("a", "one two three four five six seven eight nine ten"), ("b", "red green blue"), ("c", "up down left right")]
+    rows = [(1, "red green blue sky", ""), (1, "up down left right", ""), (None, "red green blue sky", ""),
+            (None, "one more text here", ""), (1, "red green blue sky", "")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    docs = spark.createDataFrame(rows, DOCS).repartition(2)
+    for size in (decontamination.BLOCK_BYTES, 1):
+        found = [(r.doc_id, r.n_words, r["items"]) for r in contained_passages(docs, benchmark, block_bytes=size).collect()]
+        assert sorted(found, key=str) == sorted(
+            [(1, 4, ["b"]), (1, 4, ["c"]), (None, 4, ["b"]), (None, 4, []), (1, 4, ["b"])], key=str)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words", "x")], DOCS)
     nothing = spark.createDataFrame([], "item_id string, text string")

@@ -69,7 +69,14 @@ def test_empty_tables_repeated_rows_and_missing_ids(spark):
     got = sorted((r.doc_id or -1, r.component_id or -1) for r in near_duplicate_groups(docs).collect())
     assert got == [(-1, 2), (2, 2), (5, 2), (5, 2), (9, 9)]
     kept = one_of_each_group(spark, docs, "")
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 9]
+    assert kept.columns == docs.columns and sorted(r.text or "" for r in kept.collect()) == ["", text]
+
+
+def test_unrelated_documents_stay_whatever_their_ids(spark):
+    texts = ["".join(f"{word}{k} " for k in range(20)) for word in ("red", "green", "blue")]
+    docs = spark.createDataFrame([(None, texts[0], ""), (7, texts[1], ""), (7, texts[2], ""), (7, texts[2] + "more", "")], SCHEMA)
+    assert {r.text.split("0")[0] for r in one_of_each_group(spark, docs, "").collect()} == {"red", "green", "blue"}
+    assert one_of_each_group(spark, docs, "").count() == 3
 
 
 def test_a_copy_with_an_added_passage_is_removed(spark):

@@ -56,6 +56,5 @@ def test_verdicts_agree_with_labels(spark, data_root):
     base = f"{data_root}/sf0.1"
     found = document_quality(spark, base).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id")
     counts = {(r.quality, r.kept): r["count"] for r in found.where("not base_failed").groupBy("quality", "kept").count().collect()}
-    print(counts)
     assert counts[1, True] >= 0.99 * (counts[1, True] + counts.get((1, False), 0))
     assert counts[0, False] >= 0.9 * (counts[0, False] + counts.get((0, True), 0))

@@ -150,7 +150,6 @@ def test_learned_insults_match_misspelled_and_clean_words_do_not(spark, data_roo
     base = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic").where("toxic is not null")
     terms = toxicity.learned_terms(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text").join(labels, "doc_id"))
-    print(terms)
     lexicon = toxicity.FuzzyLexicon(terms)
     # Misspellings made up for the test.
     for word in ("idiot", "idiott", "stpid", "wrthless", "pathetc", "disgustin", "mron"):
@@ -166,7 +165,6 @@ def test_held_out_toxicity(spark, data_root):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and 0 <= r.score <= 1 for r in rows)
     held = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]
     hits = sum(a and b for a, b in held)
-    print(len(held), hits, sum(a for a, _ in held), sum(b for _, b in held))
     assert hits >= 0.95 * sum(a for a, _ in held) and hits >= 0.95 * sum(b for _, b in held)
 
 
