@@ -1,14 +1,13 @@
 """Groups of near-duplicate documents by an exact Jaccard join on word shingles.
 
-Shingles are ordered by their hash, and each document's ordered set is cut into
-segments at fixed hash values.  Two sets that are similar enough differ in
-fewer shingles than there are segments, so they agree in a whole segment.
-
-* Documents with the same set become one group, so copies cost one row.
-* Groups that share a segment are candidates.  Segments with few shingles are
-  left out, so a passage that many documents share rarely fills one.
-* Candidates stay only if their sizes and bitmaps allow the similarity: each
-  differing shingle changes at most one bit.  What stays forms small clusters.
+Shingles are put into one order, rare ones first.  Two sets that are similar
+enough share a shingle among their first ones, their prefixes.
+
+* Documents with the same set become one row, so copies cost no more.
+* Sets with the same prefix and size form a group, which is looked up once.
+* Groups that share a prefix shingle are candidates.  Their members stay
+  candidates only if sizes and bitmaps allow the similarity: each differing
+  shingle changes at most one bit.  What stays forms small clusters.
 * Members of a cluster are compared in blocks of bounded size by matrix
   products, which return one row per member instead of a row per pair.
 """
@@ -21,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +29,9 @@ from salestats.llm.components import connected_components
 from salestats.llm.tables import documents, stored
 from salestats.llm.words import hash_words, mixed, shingle_sets
 
-#: Poorest segments left out of each set: this many, and one for so many differing shingles.
-POOR_SEGMENTS, DIFFERING_A_POOR = 2, 6
+#: Distinct texts that tell which shingles are common, and in how many of them a common one stands.  The result does
+#: not depend on them; common shingles only come last in the order, so that few documents are looked up by them.
+SAMPLED_TEXTS, COMMON_TEXTS = 5000, 3
 #: Bits that tell whether an odd number of a set's shingles fall on them.
 PARITY_BITS = 1024
 #: Bounds of a block of members that one task compares.
@@ -51,54 +52,47 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mixed(shingles + np.uint64(len(shingles))).sum().astype(np.int64))
 
 
-def size_class_limits(percent: int, largest: int) -> list[int]:
-    """First sizes of classes so wide that similar sets lie in the same or neighbouring ones."""
-    limits = [1]
-    while limits[-1] <= largest:
-        limits.append(max(limits[-1] + 1, -(-limits[-1] * 104 // percent), -(-limits[-1] * 13 // 10)))
-    return limits
-
-
 def parity_bitmap(shingles: np.ndarray) -> bytes:
     """Bitmap in which two sets differ by at most as many bits as they differ by shingles."""
     counts = np.bincount((mixed(shingles) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
-def segment_keys(shingles: np.ndarray, percent: int, limits: list[int]) -> np.ndarray:
-    """Keys of a sorted set, of which any similar but different set has one too.
+def prefix(shingles: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The first shingles of a sorted set, rare ones first; any similar set has one of them in its own prefix.
 
-    Keys hold the size class, the segment's number and its shingles.  A set
-    near the upper end of its class also gets keys of the next one.  Similar
-    sets agree in more segments than are left out as poor, so one they agree in
-    is rich enough for both.
+    ``common`` holds the common shingles, sorted, and their frequencies.
     """
-    size = len(shingles)
-    own = int(np.searchsorted(limits, size, side="right")) - 1
-    keys = [np.empty(0, np.uint64)]
-    for level in (own, own + 1) if 100 * size >= percent * limits[own + 1] else (own,):
-        differing = 2 * (limits[level + 1] - 1) * (100 - percent) // (100 + percent)
-        if not differing:
-            continue  # only equal sets are similar
-        poor = POOR_SEGMENTS + differing // DIFFERING_A_POOR
-        segments = differing + 1 + poor
-        cuts = np.searchsorted(shingles, np.arange(1, segments, dtype=np.uint64) * np.uint64((1 << 64) // segments))
-        edges = np.concatenate([[0], cuts, [size]])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles), dtype=np.uint64)])
-        filled = np.diff(edges)
-        rich = filled >= np.partition(filled, poor)[poor]
-        number = np.arange(segments, dtype=np.uint64) + np.uint64(level << 32)
-        keys.append(mixed(sums[edges[1:]] - sums[edges[:-1]] + mixed(number))[rich])
-    return np.concatenate(keys)
-
-
-def _signatures(width: int, percent: int) -> Callable:
+    length = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    known, frequency = common
+    if len(known) and len(shingles):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        shingles = shingles[np.argsort(np.where(known[at] == shingles, frequency[at], 0), kind="stable")]
+    return shingles[:length]
+
+
+def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that stand in several texts of a bounded sample of distinct texts, sorted, with their frequencies."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
+            found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *_sets(batch["text"], width)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["shingle", "n"])
+
+    marked = docs.where("text is not null").select("text", F.xxhash64("text").alias("mark"))
+    chosen = marked.select("mark").distinct().orderBy("mark").limit(SAMPLED_TEXTS)
+    sample = marked.join(F.broadcast(chosen), "mark").dropDuplicates(["mark"]).select("text")
+    rows = sample.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(
+        F.col("n") >= COMMON_TEXTS).toPandas()
+    known = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(known)
+    return known[order], rows["n"].to_numpy(np.int64)[order]
+
+
+def _signatures(width: int, percent: int, common: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
             sets = _sets(batch["text"], width)
-            limits = size_class_limits(percent, max(map(len, sets), default=0))
-            limits += size_class_limits(percent, 2 * limits[-1])[len(limits):]
-            keys = [segment_keys(s, percent, limits).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+            keys = [prefix(s, percent, common.value).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
             lists = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0] + [len(k) for k in keys]), pa.int32()),
                 pa.array(np.concatenate([np.empty(0, np.int64), *keys])))
@@ -218,7 +212,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
     ``docs`` needs doc_id (whole number) and text; other columns are ignored.
     Words are lower-cased (A-Z) runs without white space.  Two documents are
     linked when 100 * |intersection| >= percent * |union| of their shingle
-    sets.  Lower percentages make shorter segments and so more candidates.
+    sets.  Lower percentages make longer prefixes and so more candidates.
     Returns doc_id, n_shingles, component_id (smallest doc_id reachable over
     links) and n_links (other distinct sets the document's set links to).
 
@@ -227,16 +221,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
     component of documents with the same set, or null.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(docs.mapInArrow(_signatures(width, percent),
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
+    signed = stored(docs.mapInArrow(_signatures(width, percent, common),
                                     "doc_id long, n_shingles long, set_key long, keys array<long>, bitmap binary"), "signatures")
     groups = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap")), "groups")
-    entries = groups.select("first_id", F.explode("keys").alias("key"))
+        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap")).withColumn(
+        "prefix_id", F.xxhash64("n_shingles", "keys")), "groups")
+    prefixes = groups.groupBy("prefix_id").agg(F.count("*").alias("sets"), F.first("keys").alias("keys"))
+    entries = prefixes.select("prefix_id", "sets", F.explode("keys").alias("key"))
     # Near copies share many keys: one key is enough for each set of groups.
     shared = entries.groupBy("key").agg(
-        F.min("first_id").alias("low"), F.count("*").alias("n"), F.expr("bit_xor(xxhash64(first_id))").alias("ids")).where(
+        F.min("prefix_id").alias("low"), F.sum("sets").alias("n"), F.expr("bit_xor(xxhash64(prefix_id))").alias("ids")).where(
         "n > 1").groupBy("low", "n", "ids").agg(F.min("key").alias("key")).select("key")
-    candidates = entries.join(shared, "key").join(groups.select("first_id", "n_shingles", "bitmap"), "first_id").groupBy(
+    candidates = entries.join(shared, "key").join(groups.select("prefix_id", "first_id", "n_shingles", "bitmap"), "prefix_id").groupBy(
         "key").agg(F.collect_list(F.struct("first_id", "n_shingles", "bitmap")).alias("members"))
     clusters = connected_components(candidates.select("members").mapInArrow(_possible_links(percent), "a long, b long"))
 
