@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from salestats.operators import regression as reg
 from salestats.operators.groups import bootstrap_mean_ci
 from salestats.operators.sampling import exact_split, sample_per_key
-from salestats.sources import exports
+from salestats.sources import csv_files, exports
 
 
 def test_sample_per_key_is_exact_and_repeatable(spark):
@@ -105,9 +105,9 @@ def test_csv_files_on_storage_are_read_like_export_lines(spark, tmp_path):
     rows = ["2024-01-02 10:00:00;POS;001;Crema;1;0.1;1000;1;12;c1;r1;Ana;Muñoz;1990-01-31;2",
             "2024-01-02 11:00:00;WEB;002;Jarabe;0;0.1;1000;2;12;c1;r1;Ana;Muñoz;1990-01-31;2"]
     (tmp_path / "a.csv").write_bytes(("\r\n".join([header, *rows]) + "\r\n").encode("latin-1"))
-    lines = exports.lines_of_files(spark, str(tmp_path))
+    lines = csv_files.csv_records(spark, str(tmp_path))
     assert lines.count() == 3
-    got = exports.read_sales_csv(spark, str(tmp_path)).collect()
+    got = csv_files.read_sales_csv(spark, str(tmp_path)).collect()
     assert len(got) == 1 and got[0]["last_names"] == "Muñoz" and got[0]["line_no"] == 2
 
 
