@@ -206,3 +206,23 @@ def customer_rollup(df: DataFrame, customer: str = "customer_id") -> DataFrame:
                  F.count("sold_at").alias("purchase_frequency"))
             .select(customer, F.col("n_lines").cast("bigint"), "mean_discount",
                     F.col("purchase_frequency").cast("bigint")))
+
+
+def binned_points(rows: DataFrame, x: str, y: str, bins: int = 200) -> DataFrame:
+    """Counts of a scatter plot's points on a grid of equal bins, as (x_bin, y_bin, x_mid, y_mid, n).
+
+    Each axis runs from its least to its greatest value; the last bin also holds
+    the greatest one, and an axis with a single value has only bin 0.  Rows
+    with a null in x or y are no points.  Only the four limits are collected.
+    """
+    rows = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    limits = rows.agg(*(f(c) for c in (x, y) for f in (F.min, F.max))).first()
+
+    def axis(column: str, low: float | None, high: float | None):
+        low, step = low or 0.0, ((high or 0.0) - (low or 0.0)) / bins
+        place = F.least(F.floor((F.col(column) - low) / step), F.lit(bins - 1)) if step else F.lit(0)
+        return place.cast("bigint"), lambda number: F.lit(low) + (number + 0.5) * step
+
+    (x_bin, x_mid), (y_bin, y_mid) = axis(x, *limits[:2]), axis(y, *limits[2:])
+    counted = rows.groupBy(x_bin.alias("x_bin"), y_bin.alias("y_bin")).agg(F.count("*").alias("n"))
+    return counted.select("x_bin", "y_bin", x_mid(F.col("x_bin")).alias("x_mid"), y_mid(F.col("y_bin")).alias("y_mid"), "n")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestats.functions.distributions import (
@@ -17,7 +17,7 @@ from salestats.functions.distributions import (
     corr_p_col,
     mann_whitney_p_col,
 )
-from salestats.operators.ranks import distinct_bounds, midranks, value_counts
+from salestats.operators.ranks import add_cumulative, distinct_bounds, midranks, value_counts
 
 
 def mann_whitney(df: DataFrame, value: str, is_a: Column, by: Sequence[str] = (),
@@ -243,3 +243,22 @@ def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
             parts.append((a, b, n, rho))
     out = spark.createDataFrame(parts, "col_a string, col_b string, n bigint, rho double")
     return out.withColumn("p_value", F.when(F.col("rho").isNotNull(), corr_p_col("rho", "n")))
+
+
+def adjusted_p_values(tests: DataFrame, p_value: str = "p_value", name: str = "q_value",
+                      ranks_per_range: int = 100_000) -> DataFrame:
+    """Add the Benjamini-Hochberg adjusted p-value over all rows that have a p-value.
+
+    The adjusted value is the least of p * n / rank over all p-values at or
+    above the row's own.  Ranks are cut into ranges, and a small table holds
+    the least value of each range, so no task sees all tests.
+    """
+    counts = add_cumulative(value_counts(tests.where(F.col(p_value).isNotNull()), p_value), p_value)
+    n = tests.agg(F.count(p_value)).first()[0]
+    ranked = counts.select(p_value, (F.col(p_value) * n / F.col("cum")).alias("_q"),
+                           F.floor(F.col("cum") / ranks_per_range).alias("_range"))
+    upwards = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    above = ranked.groupBy("_range").agg(F.min("_q").alias("_least")).select("_range", F.min("_least").over(upwards).alias("_above"))
+    within = Window.partitionBy("_range").orderBy(F.desc(p_value))
+    adjusted = ranked.join(above, "_range").select(p_value, F.least(F.min("_q").over(within), "_above", F.lit(1.0)).alias(name))
+    return tests.join(adjusted, p_value, "left")

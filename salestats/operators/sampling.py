@@ -44,7 +44,7 @@ def sample_per_key(df: DataFrame, by: Sequence[str], k: int, seed: int = 42,
     rows = df.withColumn("_h", h).withColumn("_tie", tie).withColumn("_u", _uniform_from(F.col("_h")))
     sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     margin = float(k) + 6.0 * math.sqrt(k) + 20.0
-    sizes = sizes.withColumn("_t", F.least(F.lit(1.0), F.lit(margin) / F.col("_n")))
+    sizes = sizes.withColumn("_t", F.least(F.lit(1.0), F.try_divide(F.lit(margin), F.col("_n"))))
     joined = rows.join(sizes, on=by) if by else rows.crossJoin(F.broadcast(sizes))
     cand = joined.where(F.col("_u") < F.col("_t"))
     counts = cand.groupBy(*by).agg(F.count(F.lit(1)).alias("_c"))

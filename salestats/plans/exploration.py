@@ -103,7 +103,7 @@ def chi_square(prepared: DataFrame, row: str = "channel", col: str = "store_id")
             grid = (cells.select(row, F.col(f"{row}_total").alias("_rt")).distinct()
                     .crossJoin(cells.select(col, F.col(f"{col}_total").alias("_ct")).distinct())
                     .join(cells.select(row, col, "n"), on=[row, col], how="left"))
-            e = F.col("_rt") * F.col("_ct") / F.lit(float(n_val))
+            e = F.col("_rt").cast("double") * F.col("_ct") / F.lit(float(n_val))
             o = F.coalesce(F.col("n"), F.lit(0)).cast("double")
             dev = F.abs(o - e) - F.least(F.lit(0.5), F.abs(o - e))
             chi2 = grid.agg(F.sum(dev * dev / e).alias("x")).first()["x"]

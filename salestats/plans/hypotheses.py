@@ -129,12 +129,8 @@ def anova_by_channel(prepared: DataFrame, alpha: float = ALPHA) -> DataFrame:
                       F.when(F.col("k") >= 2, F.col("h_p_value") < alpha).alias("reject"))
 
 
-def discount_effect(prepared: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Least squares of units on discount, with Spearman's rho as support.
-
-    Constant units give slope 0, r² 0, rho 0 and p-values 1.
-    """
-    rows = prepared.where(F.col("units").isNotNull() & F.col("discount").isNotNull())
+def units_on_discount(rows: DataFrame) -> DataFrame:
+    """One row with the least squares line of units on discount and its t statistic; constant units give a level line."""
     y, x = F.col("units").cast("double"), F.col("discount").cast("double")
     fit = rows.agg(F.count(F.lit(1)).alias("n"), F.regr_sxx(y, x).alias("sxx"),
                    F.regr_syy(y, x).alias("syy"), F.regr_sxy(y, x).alias("sxy"),
@@ -152,8 +148,21 @@ def discount_effect(prepared: DataFrame, alpha: float = ALPHA) -> DataFrame:
            .withColumn("r2", F.when(constant, F.lit(0.0))
                        .otherwise(F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy"))))
            .withColumn("_t", F.try_divide(slope, se)))
-    fit = fit.withColumn("slope_p_value", F.when(constant, F.lit(1.0)).when(
+    return fit.withColumn("slope_p_value", F.when(constant, F.lit(1.0)).when(
         F.col("n") > 2, F.when(se == 0, F.lit(0.0)).otherwise(t_two_sided_p_col("_t", n - 2.0))))
+
+
+def _with_units_and_discount(prepared: DataFrame) -> DataFrame:
+    return prepared.where(F.col("units").isNotNull() & F.col("discount").isNotNull())
+
+
+def discount_effect(prepared: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Least squares of units on discount, with Spearman's rho as support.
+
+    Constant units give slope 0, r² 0, rho 0 and p-values 1.
+    """
+    rows = _with_units_and_discount(prepared)
+    fit = units_on_discount(rows)
     rho = rank_tests.spearman(rows, "units", "discount").select(
         F.col("rho").alias("_rho"), F.col("p_value").alias("_rho_p"))
     out = rank_tests.one_row(fit).crossJoin(rank_tests.one_row(rho))
@@ -165,6 +174,15 @@ def discount_effect(prepared: DataFrame, alpha: float = ALPHA) -> DataFrame:
         (F.col("slope_p_value") < alpha).alias("reject"))
 
 
+def discount_points(prepared: DataFrame) -> DataFrame:
+    """Points of the plot of units against discount in percent, with their lines and the height of the fitted line."""
+    rows = _with_units_and_discount(prepared)
+    line = units_on_discount(rows).first()
+    fitted = F.lit(line["intercept"]) + F.lit(line["slope"]) * F.col("discount_pct") / 100
+    return rows.groupBy(F.rint(F.col("discount") * 100).cast("bigint").alias("discount_pct"), "units").agg(
+        F.count("*").alias("n_lines")).withColumn("fitted_units", fitted.cast("double"))
+
+
 def loyalty_correlation(prepared: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Spearman of purchase frequency against mean discount over customers."""
     per_customer = rollup_customers(prepared).withColumn(
@@ -195,6 +213,11 @@ def channel_pair_comparisons(spark: SparkSession, base_dir: str) -> DataFrame:
     return channel_pairs(prepared_sales(spark, base_dir))
 
 
+def discount_units_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every point of units against discount, counted from all prepared lines."""
+    return discount_points(prepared_sales(spark, base_dir))
+
+
 def senior_amount_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Do customers aged 60 or more spend more per line than younger ones?"""
     return senior_comparison(prepared_sales(spark, base_dir))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from salestats.functions.distributions import norm_ppf_col
 from salestats.operators import regression as reg
-from salestats.operators.describe import binned_counts
+from salestats.operators.describe import binned_counts, binned_points
 from salestats.operators.normality import shapiro_by_key
 from salestats.operators.ranks import add_cumulative, value_counts
 from salestats.operators.sampling import exact_split, sample_per_key
@@ -277,6 +277,16 @@ def residual_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("bin", "lower", "upper", "n", "mean_fitted")
 
 
+def diagnostic_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points of the residual/fitted plot (training rows) and the predicted/actual plot (test rows), counted on a grid."""
+    rows = amount_model(spark, base_dir).residuals
+    residual = binned_points(rows.where("is_train"), "prediction", "residual").withColumn("line_y", F.lit(0.0))
+    actual = binned_points(rows.where("not is_train"), "target", "prediction").withColumn("line_y", F.col("x_mid"))
+    return residual.withColumn("plot", F.lit("residual_fitted")).unionByName(
+        actual.withColumn("plot", F.lit("predicted_actual"))).select(
+        "plot", "x_bin", "y_bin", "x_mid", "y_mid", "n", "line_y")
+
+
 def ols_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per channel, least squares of amount on discount and age over all its lines."""
     rows = prepared_sales(spark, base_dir).where(

@@ -265,7 +265,7 @@ def outlier_report(spark: SparkSession, base_dir: str) -> DataFrame:
     out = long.join(F.broadcast(prep.fences), on="measure", how="left")
     return out.select("measure", "q1", "q3", "lower_fence", "upper_fence",
                       F.col("n_outliers").cast("bigint"),
-                      (F.lit(100.0) * F.col("n_outliers") / F.col("_n")).alias("pct_outliers"))
+                      F.try_divide(F.lit(100.0) * F.col("n_outliers"), F.col("_n")).alias("pct_outliers"))
 
 
 def scaling_stats(spark: SparkSession, base_dir: str) -> DataFrame:
