@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from salestats.llm.words import hash_words, mixed, shingle_sets
 #: Distinct texts that tell which shingles are common, and in how many of them a common one stands.  The result does
 #: not depend on them; common shingles only come last in the order, so that few documents are looked up by them.
 SAMPLED_TEXTS, COMMON_TEXTS = 5000, 3
-#: Bits that tell whether an odd number of a set's shingles fall on them.
+#: Fewest bits that tell whether an odd number of a set's shingles fall on them; larger sets have a bit per shingle or more.
 PARITY_BITS = 1024
 #: Bounds of a block of members that one task compares.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 1_000_000
@@ -53,11 +52,20 @@ def fingerprint(shingles: np.ndarray) -> int:
 
 
 def parity_bitmap(shingles: np.ndarray) -> bytes:
-    """Bitmap in which two sets differ by at most as many bits as they differ by shingles."""
-    counts = np.bincount((mixed(shingles) % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    """Bitmap in which two sets differ by at most as many bits as they differ by shingles.
+
+    Its size is a power of two; one half laid over the other gives the bitmap of half the size.
+    """
+    bits = max(PARITY_BITS, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else PARITY_BITS
+    counts = np.bincount((mixed(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
+def folded(bitmap: bytes, size: int) -> np.ndarray:
+    """A bitmap as 64-bit numbers, laid over itself until it has ``size`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
+
+
 def prefix(shingles: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """The first shingles of a sorted set, rare ones first; any similar set has one of them in its own prefix.
 
@@ -121,19 +129,27 @@ def possibly_similar(sizes: np.ndarray, bitmaps: np.ndarray, percent: int) -> np
     return first
 
 
+def possible_links(ids: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between sets that may be similar; bitmaps of similar sets are equally long or one is twice the other."""
+    lengths, found = np.array([len(b) for b in bitmaps]), [(ids[:0], ids[:0])]
+    for length in np.unique(lengths):
+        near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        first = possibly_similar(sizes[near], np.stack([folded(bitmaps[k], length) for k in near]), percent)
+        linked = first != np.arange(len(near))
+        found.append((ids[near[linked]], ids[near[first[linked]]]))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
 def _possible_links(percent: int) -> Callable:
     """A link from each member of a candidate group to the first it may be similar to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members = batch["members"].flatten()
-            ids, sizes = (members.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            bitmaps = np.frombuffer(b"".join(members.field(2).to_pylist()), np.uint64).reshape(len(ids), PARITY_BITS // 64)
-            edges = np.concatenate([[0], np.cumsum(pc.list_value_length(batch["members"]).to_numpy())]).astype(int)
-            first = np.arange(len(ids))
-            for low, high in zip(edges[:-1], edges[1:]):
-                first[low:high] = low + possibly_similar(sizes[low:high], bitmaps[low:high], percent)
-            linked = first != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[first[linked]])], names=["a", "b"])
+            for row in range(len(batch)):
+                members = batch["members"][row].values
+                ids, sizes = (members.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+                a, b = possible_links(ids, sizes, members.field(2).to_pylist(), percent)
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
     return run
 
 

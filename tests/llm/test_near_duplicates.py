@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from salestats.llm.components import connected_components
-from salestats.llm.near_duplicates import near_duplicate_groups, one_of_each_group
+from salestats.llm.near_duplicates import folded, near_duplicate_groups, one_of_each_group, parity_bitmap
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -91,3 +92,15 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert {(r.node, r.component) for r in got.collect()} == (
         {(k, 10) for k in range(10, 61)} | {(k, 100) for k in range(100, 140)})
     assert got.groupBy("node").count().where(F.col("count") > 1).count() == 0
+
+
+def test_bitmaps_of_any_size_differ_by_no_more_bits_than_shingles():
+    random = np.random.default_rng(3)
+    shared = random.integers(0, 1 << 63, 3900, dtype=np.uint64)
+    sets = [np.concatenate([shared, random.integers(0, 1 << 63, extra, dtype=np.uint64)]) for extra in (50, 100, 400)]
+    bitmaps = [parity_bitmap(s) for s in sets]
+    assert [len(b) for b in bitmaps] == [512, 512, 1024]
+    for a in range(3):
+        for b in range(a):
+            differing = np.bitwise_count(folded(bitmaps[a], 512) ^ folded(bitmaps[b], 512)).sum()
+            assert 0 < differing <= len(set(sets[a].tolist()) ^ set(sets[b].tolist()))
