@@ -281,14 +281,16 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the first in the table.
+    """Keep one document of each near-duplicate group, that with the smallest id.
 
-    Near duplicates share 80 percent of their five-word shingles.  Every row
-    counts as a document of its own, also without doc_id or with one that other
-    rows have, so a row goes only if its text resembles a kept one.  Documents
-    without words all stay.
+    Near duplicates share 80 percent of their five-word shingles.  Rows are told
+    apart by a hash of doc_id and text, so rows without doc_id, or with one that
+    other texts have too, go only if their text resembles a kept one.  Equal
+    rows count as one.  Documents without words stay.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), width=5, percent=80)
-    kept = groups.where("component_id = doc_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    named = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = named.groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
