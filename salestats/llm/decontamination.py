@@ -26,7 +26,7 @@ from salestats.sources.tables import read_table
 BLOCK_BYTES = 16 << 20
 SHINGLE_WORDS = 3
 #: Document text that is searched at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 class Windows(NamedTuple):

@@ -37,7 +37,7 @@ PARITY_BITS = 1024
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 1_000_000
 PRODUCT_COLUMNS = 2048
 #: Text whose sets are made at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Bits of the table that tells which documents may be candidates (4 MB).
 MEMBER_BITS = 1 << 25
 

@@ -24,7 +24,7 @@ LEAST_KEPT_SHARE = 0.5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 
 #: Text that is judged at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Separators of navigation bars, stand-alone between short items.
 NAVIGATION_MARKS = frozenset([b"|", b">", b">>", "»".encode(), "›".encode(), "•".encode(), "·".encode()])
