@@ -17,7 +17,7 @@ from salestats.functions.distributions import (
     corr_p_col,
     mann_whitney_p_col,
 )
-from salestats.operators.ranks import add_cumulative, distinct_bounds, midranks, value_counts
+from salestats.operators.ranks import VALUES_PER_BUCKET, add_cumulative, distinct_bounds, midranks, value_counts
 
 
 def mann_whitney(df: DataFrame, value: str, is_a: Column, by: Sequence[str] = (),
@@ -193,16 +193,27 @@ def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     return out.select(*by, F.col("n").cast("bigint"), "r", "p_value")
 
 
-def _with_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Midranks of several columns from one pass: (_column, _value, midrank).
+
+    The rows become counts of each column's distinct values before anything is
+    shuffled; one window per column then ranks them all.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in columns])
+    counts = value_counts(df.select(F.explode(cells).alias("_cell")).select("_cell.*"), "_value", ["_column"])
+    distinct = sum(distinct_bounds(df, list(columns)).values())
+    return midranks(counts, "_value", ["_column"], n_buckets=-(-distinct // VALUES_PER_BUCKET)).select(
+        "_column", "_value", "midrank")
+
+
+def _with_ranks(df: DataFrame, columns: Sequence[str], ranks: DataFrame) -> DataFrame:
     """Add ``_r_<c>``, the midrank of each column within ``df`` (whose rows have
     no nulls in those columns).  Small rank tables are broadcast to the rows."""
     bounds = distinct_bounds(df, list(columns))
     out = df
     for c in columns:
-        ranks = midranks(value_counts(df, c), c).select(
-            c, F.col("midrank").alias(f"_r_{c}"))
-        side = F.broadcast(ranks) if bounds[c] <= BROADCAST_RANKS_LIMIT else ranks
-        out = out.join(side, on=c, how="inner")
+        own = ranks.where(F.col("_column") == c).select(F.col("_value").alias(c), F.col("midrank").alias(f"_r_{c}"))
+        out = out.join(F.broadcast(own) if bounds[c] <= BROADCAST_RANKS_LIMIT else own, on=c, how="inner")
     return out
 
 
@@ -227,13 +238,15 @@ def spearman_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
         subset = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
         for c in needed:
             subset = subset.where(F.col(c).isNotNull())
-        ranked = _with_ranks(subset, cols)
+        ranks = column_ranks(subset, cols).persist()
+        ranked = _with_ranks(subset, cols, ranks)
         aggs = [F.count(F.lit(1)).alias("n")]
         for i, (a, b) in enumerate(group_pairs):
             ra, rb = F.col(f"_r_{a}"), F.col(f"_r_{b}")
             aggs += [F.regr_sxy(rb, ra).alias(f"sxy{i}"), F.regr_sxx(rb, ra).alias(f"sxx{i}"),
                      F.regr_syy(rb, ra).alias(f"syy{i}")]
         row = ranked.agg(*aggs).first()
+        ranks.unpersist()
         for i, (a, b) in enumerate(group_pairs):
             sxy, sxx, syy = row[f"sxy{i}"], row[f"sxx{i}"], row[f"syy{i}"]
             n = int(row["n"] or 0)

@@ -3,6 +3,8 @@ correlations and the channel-store relation."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,16 +188,16 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     complete = prep.dropna(subset=MEASURES)
     normal = {r["measure"]: bool(r["is_normal"]) for r in
               normality.normality_routing(unpivot_measures(prep, MEASURES), ["measure"]).collect()}
-    pear = pearson_pairs_of(complete).withColumnRenamed("r", "_pr").withColumnRenamed("p_value", "_pp")
-    spear = spearman_pairs_of(complete).select("col_a", "col_b", F.col("rho").alias("_sr"),
-                                               F.col("p_value").alias("_sp"))
-    both = pear.join(spear, on=["col_a", "col_b"], how="left")
-    normal_pairs = [f"{a}|{b}" for a, b in _pairs(MEASURES) if normal.get(a) and normal.get(b)]
-    is_pearson = F.concat_ws("|", "col_a", "col_b").isin(normal_pairs) if normal_pairs else F.lit(False)
-    upper = both.select("col_a", "col_b", F.when(is_pearson, F.lit("pearson")).otherwise(F.lit("spearman"))
-                        .alias("method"), "n",
-                        F.when(is_pearson, F.col("_pr")).otherwise(F.col("_sr")).alias("r"),
-                        F.when(is_pearson, F.col("_pp")).otherwise(F.col("_sp")).alias("p_value"))
+    of_normal = [m for m in MEASURES if normal.get(m)]
+    ranked = [p for p in _pairs(MEASURES) if not set(p) <= set(of_normal)]
+    columns = ["col_a", "col_b", "method", "n", "r", "p_value"]
+    parts = []
+    if ranked:
+        parts.append(rank_tests.spearman_pairs(complete, ranked).withColumnRenamed("rho", "r").withColumn(
+            "method", F.lit("spearman")).select(*columns))
+    if len(of_normal) > 1:
+        parts.append(pearson_pairs_of(complete, of_normal).withColumn("method", F.lit("pearson")).select(*columns))
+    upper = reduce(DataFrame.unionByName, parts)
     lower = upper.select(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "method", "n", "r",
                          "p_value")
     n_all = complete.agg(F.count(F.lit(1)).alias("n"))

@@ -103,11 +103,9 @@ def anova_by_channel(prepared: DataFrame, alpha: float = ALPHA) -> DataFrame:
     The verdict comes from Kruskal-Wallis, as amounts are far from normal.
     """
     rows = prepared.where(F.col("channel").isNotNull() & F.col("amount").isNotNull())
-    sizes = rows.groupBy("channel").agg(F.count(F.lit(1)).alias("_n"))
-    kept = rows.join(sizes.where(F.col("_n") >= 2).select("channel"), on="channel", how="left_semi")
-    g = kept.groupBy("channel").agg(F.count(F.lit(1)).alias("n_g"), F.avg("amount").alias("m_g"),
-                                    F.var_pop("amount").alias("v_g"))
-    total = kept.agg(F.avg("amount").alias("_m"))
+    g = rows.groupBy("channel").agg(F.count(F.lit(1)).alias("n_g"), F.avg("amount").alias("m_g"),
+                                    F.var_pop("amount").alias("v_g")).where(F.col("n_g") >= 2)
+    total = g.agg((F.try_divide(F.sum(F.col("n_g") * F.col("m_g")), F.sum("n_g"))).alias("_m"))
     f = (g.crossJoin(total)
          .agg(F.count(F.lit(1)).alias("k"), F.sum("n_g").alias("n"),
               F.sum(F.col("n_g") * (F.col("m_g") - F.col("_m")) ** 2).alias("ssb"),
@@ -117,7 +115,7 @@ def anova_by_channel(prepared: DataFrame, alpha: float = ALPHA) -> DataFrame:
                     (F.col("ssb") / (k - 1)) / (F.col("ssw") / (n - k)))
     f = f.withColumn("f_stat", f_stat).withColumn(
         "f_p_value", F.when(F.col("f_stat").isNotNull(), f_sf_col("f_stat", k - 1, n - k)))
-    h = rank_tests.kruskal_wallis(kept, "amount", "channel", min_group_size=2).select(
+    h = rank_tests.kruskal_wallis(rows, "amount", "channel", min_group_size=2).select(
         F.col("h").alias("h_stat"), F.col("p_value").alias("h_p_value"))
     out = rank_tests.one_row(f).crossJoin(h)
     return out.select(F.coalesce("k", F.lit(0)).cast("bigint").alias("k"),

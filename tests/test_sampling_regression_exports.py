@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salestats.operators import regression as reg
-from salestats.operators.groups import bootstrap_mean_ci
+from salestats.operators.groups import bootstrap_mean_ci, resample_sums
 from salestats.operators.sampling import exact_split, sample_per_key
 from salestats.sources import csv_files, exports
 
@@ -48,13 +48,37 @@ def test_ols_matches_numpy_and_prunes_collinear(spark):
     assert vifs["x1"] == pytest.approx(1 / (1 - np.corrcoef(x1, x2)[0, 1] ** 2), rel=1e-6)
 
 
-def test_bootstrap_interval_brackets_the_mean(spark):
+def test_bootstrap_interval_follows_the_standard_error(spark):
     rng = np.random.default_rng(4)
-    rows = [(k, float(v)) for k in (1, 2) for v in rng.exponential(100.0, size=300)]
+    rows = [(k, float(v)) for k in (1, 2) for v in rng.exponential(100.0, size=300)] + [(3, 5.0), (3, 5.0), (4, None)]
     df = spark.createDataFrame(rows, "k int, v double")
-    out = bootstrap_mean_ci(df, "v", ["k"], replicates=2000, max_resample=None, batches=4).collect()
-    for r in out:
-        assert r["ci_low"] < r["mean"] < r["ci_high"]
+    for max_resample, m in ((None, 300), (50, 50)):
+        out = {r.k: r for r in bootstrap_mean_ci(df, "v", ["k"], replicates=4000, max_resample=max_resample).collect()}
+        assert set(out) == {1, 2, 3} and (out[3].m, out[3].ci_low, out[3].ci_high) == (2, 5.0, 5.0)
+        for k in (1, 2):
+            values = np.array([v for key, v in rows if key == k])
+            error = values.std() / np.sqrt(m)
+            assert out[k].n == 300 and out[k].m == m and out[k].mean == pytest.approx(values.mean())
+            assert abs(out[k].ci_low - (values.mean() - 1.96 * error)) < 0.3 * error
+            assert abs(out[k].ci_high - (values.mean() + 1.96 * error)) < 0.3 * error
+
+
+def test_bootstrap_gives_like_bounds_with_one_and_many_blocks_of_values(spark):
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([(1, float(v)) for v in rng.exponential(100.0, size=2000)], "k int, v double")
+    one, many = (bootstrap_mean_ci(df, "v", ["k"], replicates=4000, max_resample=200, values_per_block=size).first()
+                 for size in (10_000, 100))
+    error = 100.0 / np.sqrt(200)
+    assert abs(one.ci_low - many.ci_low) < 0.2 * error and abs(one.ci_high - many.ci_high) < 0.2 * error
+
+
+def test_blocks_of_values_share_out_every_draw():
+    values, counts = np.arange(1.0, 11.0), np.arange(1, 11)
+    ones, first = np.ones(10), np.concatenate([[0], np.cumsum(counts)])
+    parts = [resample_sums(ones[a:b], counts[a:b], int(first[a]), 55, 70_000, 3, [1]) for a, b in ((0, 4), (4, 5), (5, 10))]
+    assert sum(parts).tolist() == [70_000] * 3
+    mean = sum(resample_sums(values[a:b], counts[a:b], int(first[a]), 55, 70_000, 3, [1]) for a, b in ((0, 4), (4, 10)))
+    assert mean / 70_000 == pytest.approx(np.average(values, weights=counts), abs=0.05)
 
 
 def _export(spark, lines):
@@ -112,11 +136,11 @@ def test_csv_files_on_storage_are_read_like_export_lines(spark, tmp_path):
 
 
 def test_alias_table_draws_in_proportion_to_counts():
-    from salestats.operators.groups import alias_table, draw_indexes
+    from salestats.operators.groups import alias_table, pick_values
     counts = np.array([1, 5, 0, 14, 30])
     prob, alias = alias_table(counts)
     rng = np.random.default_rng(0)
-    draws = draw_indexes(rng, prob, alias, 500_000)
+    draws = pick_values(rng.random(500_000), np.arange(len(counts)), prob, alias)
     freq = np.bincount(draws, minlength=len(counts)) / len(draws)
     assert freq == pytest.approx(counts / counts.sum(), abs=3e-3)
     assert freq[2] == 0.0
