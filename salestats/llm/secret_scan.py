@@ -20,10 +20,14 @@ MOST_FINDINGS = 20_000
 THRESHOLD = 0.5
 MASK = "[SECRET]"
 
-#: Long runs of key characters with a digit, and values assigned to a telling name.
-LONG_RUN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{12,}+"
-ASSIGNED = r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?([^\s\"']{6,})"
-TELLING = r"(?i)(passw|passphrase|pwd|secret|token|key|auth|credential|bearer)"
+#: Long runs of key characters with a digit, values assigned to a telling name, and passwords in addresses.
+#: The first group is what leads to the value, the second the value.
+LONG_RUN = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])()([A-Za-z0-9_+/-]{12,}+)"
+ASSIGNED = (r"(?i)((?:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
+            r"([^\s\"']{6,})")
+IN_ADDRESS = r"(://[^\s:/@]{1,32}:)([^\s:/@]{6,})(?=@)"
+CONTEXT = 40
+TELLING = r"(?i)(passw|passphrase|pwd|secret|token|key|auth|credential|bearer|://[^\s:/@]{1,32}:$)"
 HARMLESS = r"(?i)(sha-?[0-9]|md5|checksum|digest|commit|hash|uuid|etag|example|order|card|phone|isbn)"
 #: Forms that issuers fix: cloud access keys, personal access tokens, chat tokens, signed tokens.
 ISSUED = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[A-Za-z0-9_-]{10,})"
@@ -58,17 +62,22 @@ def features(candidate: Column, before: Column, path: Column) -> Column:
 
 
 def candidates(text: Column, path: Column) -> Column:
-    """Distinct candidates of a text with the words before their first occurrence and their features."""
+    """Every place of a candidate in a text: its value, the words before it and its features.
+
+    The words before it reach back to the candidate before at most, so one pass
+    over the text finds them all, however many there are.
+    """
     text = F.coalesce(text, F.lit(""))
-    found = F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit(LONG_RUN), F.lit(0)),
-                                      F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(1))))
 
-    def described(value: Column) -> Column:
-        at = F.instr(text, value)
-        before = F.substring(text, F.greatest(at - 40, F.lit(1)), F.least(at - 1, F.lit(40)))
-        return F.struct(value.alias("value"), before.alias("before"), features(value, before, path).alias("f"))
+    def places(pattern: str) -> Column:
+        leads, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for group in (1, 2))
+        between = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+        before = F.zip_with(between, leads, lambda words, lead: F.right(F.concat(words, lead), F.lit(CONTEXT)))
+        return F.zip_with(values, before, lambda value, words: F.struct(value.alias("value"), words.alias("before")))
 
-    return F.transform(found, described)
+    found = F.concat(*(places(pattern) for pattern in (LONG_RUN, ASSIGNED, IN_ADDRESS)))
+    return F.transform(found, lambda c: F.struct(c["value"].alias("value"), c["before"].alias("before"),
+                                                 features(c["value"], c["before"], path).alias("f")))
 
 
 def labelled_findings(docs: DataFrame, most: int = MOST_FINDINGS) -> DataFrame:
@@ -107,7 +116,7 @@ def secret_probability(findings: DataFrame, trees: int = 20, depth: int = 6, see
 
 
 def with_secrets(docs: DataFrame, findings: DataFrame | None = None, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``secrets``, the array of distinct secret values in each text.
+    """Add ``secrets``, the array of distinct values that are a secret in some place of the text.
 
     ``findings`` are labelled candidates (value, before, path, label); without
     them the documents' own unmistakable candidates are taken.  If those have
@@ -117,7 +126,8 @@ def with_secrets(docs: DataFrame, findings: DataFrame | None = None, threshold:
     probability = secret_probability(labelled_findings(docs) if findings is None else findings)
     chosen = f"c.value rlike '{ISSUED}'" if probability is None else f"{probability} >= {threshold}D"
     found = docs.withColumn("secrets", candidates(F.col("text"), F.col("source")))
-    return found.withColumn("secrets", F.expr(f"transform(filter(secrets, c -> {chosen}), c -> c.value)"))
+    return found.withColumn("secrets", F.expr(
+        f"array_distinct(transform(filter(secrets, c -> {chosen}), c -> c.value))"))
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:

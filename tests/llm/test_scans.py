@@ -1,6 +1,7 @@
 """Personal data, secrets, licenses and toxicity, on texts and values made up for the tests."""
 
 import re
+import time
 import zlib
 
 from salestats.llm import toxicity
@@ -84,6 +85,29 @@ def test_secrets_need_no_findings_of_both_kinds(spark):
     assert with_secrets(docs.limit(0)).count() == 0
 
 
+def test_every_place_of_a_secret_is_judged(spark, data_root):
+    # Credentials made up for the test.
+    value = "9f8b2c4d7e1a6035b7c9"
+    made_up = {-1: (f"fixed in commit {value}. Later: token = {value}", [value]), -2: (f"fixed in commit {value}.", []),
+               -3: ("see postgres://shop:tr0ub4dor77x@db.internal/sales", ["tr0ub4dor77x"]),
+               -4: ("\U0001f511 " * 30 + f"password={value} and again password={value}", [value])}
+    corpus = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "source")
+    rows = spark.createDataFrame([(k, text, "s") for k, (text, _) in made_up.items()], "doc_id long, text string, source string")
+    found = {r.doc_id: r.secrets for r in with_secrets(corpus.unionByName(rows)).where("doc_id < 0").collect()}
+    assert found == {k: secrets for k, (_, secrets) in made_up.items()}
+
+
+def test_a_text_with_very_many_candidates(spark):
+    # Keys made up for the test.
+    text = " ".join(f"id {k:08d}abcdef{k:08d}" for k in range(100_000))
+    docs = spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")
+    findings = spark.createDataFrame([(f"a1b2c3d4e5f{k:03d}", before, "s", label) for k in range(20) for before, label in (
+        ("token = ", 1.0), ("id ", 0.0))], "value string, before string, path string, label double")
+    start = time.monotonic()
+    assert [r.secrets for r in with_secrets(docs, findings).collect()] == [[]]
+    assert time.monotonic() - start < 60
+
+
 def test_licenses_verbatim_changed_and_absent(spark):
     rows = [(1, "Intro.\nThis work is licensed under the GNU General Public License, version 3.\nMore."),
             (2, "x y. LICENSED under the\nApache License;  Version 2.0, and CC: licensed under CC BY-NC 4.0"),
