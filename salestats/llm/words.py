@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 SPACES = b" \t\n\v\f\r"
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
