@@ -65,15 +65,17 @@ def candidates(text: Column, path: Column) -> Column:
     """Every place of a candidate in a text: its value, the words before it and its features.
 
     The words before it reach back to the candidate before at most, so one pass
-    over the text finds them all, however many there are.
+    over the text finds them all, however many there are.  The control
+    characters 1 and 2 count as spaces.
     """
-    text = F.coalesce(text, F.lit(""))
+    text = F.translate(F.coalesce(text, F.lit("")), "\x01\x02", "  ")
 
     def places(pattern: str) -> Column:
-        leads, values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for group in (1, 2))
-        between = F.slice(F.split(text, pattern, -1), 1, F.size(values))
-        before = F.zip_with(between, leads, lambda words, lead: F.right(F.concat(words, lead), F.lit(CONTEXT)))
-        return F.zip_with(values, before, lambda value, words: F.struct(value.alias("value"), words.alias("before")))
+        # Marking the values takes one search of the text; the marks then part it cheaply.
+        marked = F.split(F.regexp_replace(text, pattern, "$1\x01$2\x02"), "\x02")
+        return F.transform(F.filter(marked, lambda part: part.contains("\x01")), lambda part: F.struct(
+            F.substring_index(part, "\x01", -1).alias("value"),
+            F.right(F.substring_index(part, "\x01", 1), F.lit(CONTEXT)).alias("before")))
 
     found = F.concat(*(places(pattern) for pattern in (LONG_RUN, ASSIGNED, IN_ADDRESS)))
     return F.transform(found, lambda c: F.struct(c["value"].alias("value"), c["before"].alias("before"),
