@@ -36,6 +36,8 @@ PARITY_BITS = 1024
 #: Bounds of a block of members that one task compares.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 1_000_000
 PRODUCT_COLUMNS = 2048
+#: Members whose rows of a block's matrix are worked out at once.
+MATRIX_ROWS = 256
 #: Text whose sets are made at once.
 SLICE_BYTES = 1 << 20
 #: Bits of the table that tells which documents may be candidates (4 MB).
@@ -155,8 +157,8 @@ def _possible_links(percent: int) -> Callable:
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Matrix that says which sets reach the similarity, by exact intersection sizes."""
-    sizes = np.array([len(s) for s in sets], np.float64)
-    owner = np.repeat(np.arange(len(sets)), sizes.astype(int))
+    sizes = np.array([len(s) for s in sets], np.int64)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)
     _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts > 1
     number = np.cumsum(shared) - 1
@@ -164,22 +166,28 @@ def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner, column = owner[keep], number[column[keep]]
     by_column = np.argsort(column, kind="stable")
     owner, column = owner[by_column], column[by_column]
-    common = np.zeros((len(sets), len(sets)))
+    common = np.zeros((len(sets), len(sets)), np.int32)
     for low in range(0, int(shared.sum()), PRODUCT_COLUMNS):
         a, b = np.searchsorted(column, [low, low + PRODUCT_COLUMNS])
         part = np.zeros((len(sets), PRODUCT_COLUMNS), np.float32)
         part[owner[a:b], column[a:b] - low] = 1
-        common += part @ part.T
-    union = sizes[:, None] + sizes[None, :] - common
-    linked = 100 * common >= percent * union
-    np.fill_diagonal(linked, True)
+        for rows in _row_slices(len(sets)):
+            common[rows] += (part[rows] @ part.T).astype(np.int32)
+    linked = np.eye(len(sets), dtype=bool)
+    for rows in _row_slices(len(sets)):
+        both = common[rows].astype(np.int64)
+        linked[rows] |= 100 * both >= percent * (sizes[rows, None] + sizes - both)
     return linked
 
 
+def _row_slices(count: int) -> list[slice]:
+    return [slice(low, low + MATRIX_ROWS) for low in range(0, count, MATRIX_ROWS)]
+
+
 def smallest_reachable(linked: np.ndarray) -> np.ndarray:
     labels = np.arange(len(linked))
     while True:
-        lower = np.where(linked, labels[None, :], len(linked)).min(axis=1)
+        lower = np.concatenate([np.where(linked[rows], labels, len(linked)).min(axis=1) for rows in _row_slices(len(linked))])
         if (lower == labels).all():
             return labels
         labels = lower
@@ -188,7 +196,8 @@ def smallest_reachable(linked: np.ndarray) -> np.ndarray:
 def _compare_block(width: int, percent: int) -> Callable:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", ignore_index=True)
-        sets = shingle_sets(hash_words([t.encode() if t else b"" for t in rows["text"]]), width)
+        texts = pa.record_batch([pa.array(rows["text"], pa.string(), from_pandas=True)], names=["text"])
+        sets = [s for part in byte_slices(texts, "text", SLICE_BYTES) for s in _sets(part["text"], width)]
         same_set = [fingerprint(s) == key for s, key in zip(sets, rows["set_key"])]
         rows = rows[same_set].drop_duplicates(["doc_id", "set_key"])
         sets = [sets[i] for i in rows.index]
