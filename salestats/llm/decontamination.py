@@ -151,10 +151,13 @@ def _match(block) -> Callable:
     return run
 
 
-def _keep_clean(block) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
-            yield batch.filter(pa.array([not found for found in _hits(batch["text"], block.value)[2]], pa.bool_()))
+def _is_clean(block) -> Callable:
+    """Says of each text whether it holds no passage, so that only the verdict comes back from Python."""
+    @F.arrow_udf("boolean")
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            parts = byte_slices(pa.record_batch([texts], names=["text"]), "text", SLICE_BYTES)
+            yield pa.array([not found for part in parts for found in _hits(part["text"], block.value)[2]], pa.bool_())
     return run
 
 
@@ -208,7 +211,7 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """The documents that hold no benchmark passage, with all their columns."""
     kept = docs
     for block in _prepared_blocks(docs, benchmark, window, block_bytes):
-        kept = kept.mapInArrow(_keep_clean(block), docs.schema)
+        kept = kept.where(_is_clean(block)("text"))
     return kept
 
 
