@@ -29,9 +29,13 @@ NOTICES = {
                    "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
     "MIT": ["under the MIT License", "under the terms of the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "BSD-2-Clause": ["under the BSD 2-Clause License"],
+    # Both texts open alike: they are told apart by what follows the second condition.
+    "BSD-2-Clause": ["under the BSD 2-Clause License",
+                     "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"],
     "BSD-3-Clause": ["under the BSD 3-Clause License",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+                     "nor the names of its contributors may be used to endorse or promote products derived from this software"],
+    "ISC": ["under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
     "MPL-2.0": ["under the Mozilla Public License, version 2.0",
                 "subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["under CC BY 4.0", "under a Creative Commons Attribution 4.0 International License"],
@@ -49,6 +53,8 @@ NOTICES["GPL-3.0-only"].append("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 20
 NOTICES["LGPL-2.1-only"].append("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999")
 NOTICES["LGPL-3.0-only"].append("GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007")
 NOTICES["AGPL-3.0-only"].append("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007")
+for _id, _texts in NOTICES.items():
+    _texts.append(f"SPDX-License-Identifier: {_id}")
 
 
 def shingles(text: Column) -> Column:

@@ -139,6 +139,27 @@ def test_license_headers_and_short_notices(spark):
     assert list(found.values()) == list(texts.values())
 
 
+def test_alike_license_texts_and_tags(spark):
+    opening = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+               "the following conditions are met:\n1. Redistributions of source code must retain the above copyright notice, "
+               "this list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the "
+               "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or "
+               "other materials provided with the distribution.\n")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission.\n")
+    ending = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED.'
+    cases = {opening + ending: {"BSD-2-Clause"}, opening + third + ending: {"BSD-3-Clause"},
+             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted": {"ISC"}, "SPDX-License-Identifier: Unlisted-1.0": set()}
+    cases |= {f"// SPDX-License-Identifier: {name}\nint main": {name} for name in
+              ("MIT", "Apache-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "LGPL-2.1-or-later", "BSD-3-Clause", "CC-BY-SA-4.0")}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {k: set() for k in range(len(cases))}
+    for r in license_matches(docs, notices(spark)).collect():
+        found[r.doc_id].add(r.license_id)
+    assert list(found.values()) == list(cases.values())
+
+
 def test_every_notice_of_the_corpus_gets_its_license(spark, data_root):
     lines = {"GNU General Public License, version 3": "GPL-3.0-only", "CC BY-NC 4.0": "CC-BY-NC-4.0",
              "MIT License": "MIT", "Apache License, Version 2.0": "Apache-2.0"}
