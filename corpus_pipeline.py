@@ -14,7 +14,8 @@ from salestats.llm.near_duplicates import one_of_each_group
 from salestats.llm.packing import pack_documents
 from salestats.llm.quality import keep_good_documents
 from salestats.llm.secret_scan import mask_secrets
-from salestats.llm.tables import documents, stored
+from salestats.llm.tables import documents
+from salestats.session import stored
 
 STAGES = [
     ("quality", keep_good_documents),

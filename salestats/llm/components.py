@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestats.llm.tables import stored
+from salestats.session import stored
 
 
 def _edges(frame: DataFrame, a: str, b: str) -> DataFrame:

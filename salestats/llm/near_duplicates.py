@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from salestats.llm.batches import byte_slices
 from salestats.llm.components import connected_components
-from salestats.llm.tables import documents, stored
+from salestats.llm.tables import documents
 from salestats.llm.words import hash_words, mixed, shingle_sets
+from salestats.session import stored
 
 #: Distinct texts that tell which shingles are common, and in how many of them a common one stands.  The result does
 #: not depend on them; common shingles only come last in the order, so that few documents are looked up by them.

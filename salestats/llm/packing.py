@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestats.llm.ordering import with_position
-from salestats.llm.tables import documents, stored
+from salestats.llm.tables import documents
 from salestats.llm.tokens import default_vocabulary, encoder
+from salestats.session import stored
 
 DIMENSIONS, BITS = 3, 10
 #: Low bits of the order key that spread documents with the same point.

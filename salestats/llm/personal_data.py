@@ -20,8 +20,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestats.llm.tables import documents, stored
+from salestats.llm.tables import documents
 from salestats.llm.trees import boosted_probability
+from salestats.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 #: Documents whose text surrounds the examples that the trees are fitted on.

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestats.llm.ordering import with_position
-from salestats.llm.tables import documents, stored
+from salestats.llm.tables import documents
 from salestats.llm.words import mixed
+from salestats.session import stored
 
 ROUNDS = 6
 

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salestats.llm.tables import stored
+from salestats.session import stored
 
 WORDS = "[A-Za-zÀ-ÿ]+"
 SHORTEST_GRAM = 2

@@ -1,22 +1,11 @@
-"""Reading document tables and keeping intermediate tables in shared storage."""
+"""Reading document tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salestats.session import scratch_path
 from salestats.sources.tables import read_table
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "documents")
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once into the shared checkpoint folder and read it back.
-
-    Later steps then neither repeat the work nor depend on any executor's disk.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salestats.llm.batches import byte_slices
-from salestats.llm.tables import documents, stored
+from salestats.llm.tables import documents
 from salestats.llm.tokens import default_vocabulary
+from salestats.session import stored
 
 #: There are fewer common pieces than this: each makes up more than one part in so many.
 COMMON_PIECES = 1_000_000

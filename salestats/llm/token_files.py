@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salestats.llm.tables import documents, stored
+from salestats.llm.tables import documents
 from salestats.llm.tokens import default_vocabulary, encoder
-from salestats.session import scratch_path
+from salestats.session import scratch_path, stored
 
 BLOCK_IDS = 1 << 14
 #: Shares of a block's ids that the packed width may have to hold.

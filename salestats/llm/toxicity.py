@@ -20,9 +20,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salestats.llm.tables import documents, stored
+from salestats.llm.tables import documents
 from salestats.llm.trees import boosted_probability
 from salestats.llm.words import ALPHANUMERIC, located_words
+from salestats.session import stored
 from salestats.sources.tables import read_table
 
 #: Labelled documents that the model is fitted on at most.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from salestats.llm.group_totals import with_group_total
 from salestats.llm.metric_tree import MetricTree, build_tree, nearest_entries
-from salestats.llm.tables import stored
+from salestats.session import stored
 from salestats.sources.tables import read_table
 
 #: Vectors under one set of trees.

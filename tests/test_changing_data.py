@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salestats.functions.series_math import adf
 from salestats.operators import regression as reg
 from salestats.plans import exploration
-from salestats.plans.prepare import prepared_sales
+from salestats.plans.prepare import distinct_valid_lines, prepared_sales
 from salestats.sources.exports import parse_local_timestamp, split_fields
 from salestats.sources.tables import TICKET_LINES_SCHEMA, ticket_lines
 from salestats.streaming.daily_totals import read_daily_totals, start_daily_totals
@@ -82,3 +82,12 @@ def test_customer_and_cohort_amounts(spark, data_root):
     cohorts = exploration.age_cohort_box_stats(spark, base).toPandas().set_index("cohort")
     senior = prepared.loc[prepared["age"] >= 60, "amount"]
     assert cohorts.loc["Senior", "n"] == len(senior) and np.isclose(cohorts.loc["Senior", "q3"], senior.quantile(0.75))
+
+
+def test_prepared_lines_are_stored_and_not_kept_in_memory(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    table, distinct = prepared_sales(spark, base), distinct_valid_lines(spark, base)
+    assert not table.storageLevel.useMemory and not table.storageLevel.useDisk
+    for rows in (table, distinct):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Aggregate" not in plan
