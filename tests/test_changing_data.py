@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salestats.functions.series_math import adf
 from salestats.operators import regression as reg
+from salestats.operators.describe import box_stats
 from salestats.plans import exploration
 from salestats.plans.prepare import distinct_valid_lines, prepared_sales
 from salestats.sources.exports import parse_local_timestamp, split_fields
@@ -91,3 +92,16 @@ def test_prepared_lines_are_stored_and_not_kept_in_memory(spark, data_root):
     for rows in (table, distinct):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "Aggregate" not in plan
+
+
+def test_box_statistics_shuffle_no_rows_by_key(spark):
+    rows = spark.range(1000).selectExpr("if(id < 990, 'a', 'b') as k", "cast(if(id = 5, 9999, id % 10) as double) as v")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = box_stats(rows, "v", ["k"])
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {r.k: (r.n, r.whisker_low, r.whisker_high, r.n_fliers) for r in got.collect()} == {
+            "a": (990, 0.0, 9.0, 1), "b": (10, 0.0, 9.0, 0)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
