@@ -35,13 +35,16 @@ COUNTED_SCHEMA = "line_id bigint, loaded_at timestamp_ntz, batch_id bigint, load
 def add_batch(batch: DataFrame, batch_id: int, sink_dir: str) -> None:
     """Write what the batch's lines add to the totals, and the keys it has counted."""
     spark = batch.sparkSession
-    lines = _valid_lines(batch).dropDuplicates(TICKET_LINE_COPY_KEY).withColumn("load_day", F.to_date("loaded_at"))
-    days = [r[0] for r in lines.select("load_day").distinct().collect()]
+    # Only what the totals need is shuffled and kept.
+    lines = _valid_lines(batch).select(*TICKET_LINE_COPY_KEY, "store_id", "sold_at", "amount").dropDuplicates(
+        TICKET_LINE_COPY_KEY).withColumn("load_day", F.to_date("loaded_at"))
+    days = [r[0] for r in _valid_lines(batch).select(F.to_date("loaded_at")).distinct().collect()]
     counted = spark.read.schema(COUNTED_SCHEMA).parquet(f"{sink_dir}/counted").where(
         (F.col("batch_id") < batch_id) & F.col("load_day").isin(days))
     new = lines.join(counted, [*TICKET_LINE_COPY_KEY, "load_day"], "left_anti").persist()
     _totals(new).write.mode("overwrite").parquet(f"{sink_dir}/updates/batch_id={batch_id}")
-    new.select(*TICKET_LINE_COPY_KEY, "load_day").write.mode("overwrite").partitionBy("load_day").parquet(
+    # Keys of a day are brought together first, else every task would write a file for every day.
+    new.select(*TICKET_LINE_COPY_KEY, "load_day").hint("rebalance", "load_day").write.mode("overwrite").partitionBy("load_day").parquet(
         f"{sink_dir}/counted/batch_id={batch_id}")
     new.unpersist()
 

@@ -105,3 +105,10 @@ def test_box_statistics_shuffle_no_rows_by_key(spark):
             "a": (990, 0.0, 9.0, 1), "b": (10, 0.0, 9.0, 0)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_stream_keeps_counted_keys_of_a_day_together(spark, tmp_path):
+    rows = [made_up_line(k, 1, 1.0, dt.datetime(2024, 3, 1 + k % 3)) for k in range(300)]
+    spark.createDataFrame(rows, TICKET_LINES_SCHEMA).repartition(4).write.parquet(str(tmp_path / "src/load"))
+    start_daily_totals(spark, f"{tmp_path}/src/*", f"{tmp_path}/sink", f"{tmp_path}/ck").awaitTermination()
+    assert len(list((tmp_path / "sink/counted").rglob("batch_id=0/load_day=*/*.parquet"))) == 3
