@@ -144,3 +144,11 @@ def test_alias_table_draws_in_proportion_to_counts():
     freq = np.bincount(draws, minlength=len(counts)) / len(draws)
     assert freq == pytest.approx(counts / counts.sum(), abs=3e-3)
     assert freq[2] == 0.0
+
+
+def test_draws_from_listed_rows_follow_the_same_distribution(monkeypatch):
+    values, counts = np.array([1.0, 2.0, 50.0]), np.array([500, 300, 200])
+    listed = resample_sums(values, counts, 0, 1000, 200, 4000, [1]) / 200
+    monkeypatch.setattr("salestats.operators.groups.LISTED_ROWS", 0)
+    by_table = resample_sums(values, counts, 0, 1000, 200, 4000, [1]) / 200
+    assert abs(listed.mean() - by_table.mean()) < 0.2 and abs(listed.std() / by_table.std() - 1) < 0.1
