@@ -29,9 +29,11 @@ from salestats.llm.tables import documents
 from salestats.llm.words import hash_words, mixed, shingle_sets
 from salestats.session import stored
 
-#: Distinct texts that tell which shingles are common, and in how many of them a common one stands.  The result does
-#: not depend on them; common shingles only come last in the order, so that few documents are looked up by them.
-SAMPLED_TEXTS, COMMON_TEXTS = 5000, 3
+#: Counters that all shingles share by their hash, to tell common ones.
+COUNTERS = 1 << 17
+#: Share and least number of all texts that hold a common shingle.  Common shingles come last in the order, so that few
+#: documents are looked up by them; the result does not depend on which they are.
+COMMON_SHARE, COMMON_TEXTS = 0.0006, 3
 #: Fewest bits that tell whether an odd number of a set's shingles fall on them; larger sets have a bit per shingle or more.
 PARITY_BITS = 1024
 #: Bounds of a block of members that one task compares.
@@ -69,34 +71,38 @@ def folded(bitmap: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
 
 
-def prefix(shingles: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (mixed(shingles) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def prefix(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """The first shingles of a sorted set, rare ones first; any similar set has one of them in its own prefix.
 
-    ``common`` holds the common shingles, sorted, and their frequencies.
+    ``common`` holds the frequency of common shingles by counter, and 0 for others.
     """
     length = len(shingles) - -(-percent * len(shingles) // 100) + 1
-    known, frequency = common
-    if len(known) and len(shingles):
-        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        shingles = shingles[np.argsort(np.where(known[at] == shingles, frequency[at], 0), kind="stable")]
-    return shingles[:length]
+    return shingles[np.argsort(common[_counters(shingles)], kind="stable")[:length]]
 
 
-def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that stand in several texts of a bounded sample of distinct texts, sorted, with their frequencies."""
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """In how many texts the shingles of each counter stand, over all texts; 0 where none of them is common."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, texts = np.zeros(COUNTERS, np.int64), 0
         for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
-            found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *_sets(batch["text"], width)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["shingle", "n"])
-
-    marked = docs.where("text is not null").select("text", F.xxhash64("text").alias("mark"))
-    chosen = marked.select("mark").distinct().orderBy("mark").limit(SAMPLED_TEXTS)
-    sample = marked.join(F.broadcast(chosen), "mark").dropDuplicates(["mark"]).select("text")
-    rows = sample.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= COMMON_TEXTS).toPandas()
-    known = rows["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    return known[order], rows["n"].to_numpy(np.int64)[order]
+            found += np.bincount(_counters(np.concatenate([np.empty(0, np.uint64), *_sets(batch["text"], width)])),
+                                 minlength=COUNTERS)
+            texts += len(batch)
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, COUNTERS)), pa.array(np.append(found[used], texts))],
+                                         names=["counter", "n"])
+
+    rows = docs.where("text is not null").select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNTERS + 1, np.int64)
+    counts[rows["counter"]] = rows["n"]
+    counts, texts = counts[:-1], counts[-1]
+    # Rare shingles fill all counters about alike; a common one stands out.
+    return np.where(counts - np.median(counts) >= max(COMMON_TEXTS, COMMON_SHARE * texts), counts, 0)
 
 
 def _signatures(width: int, percent: int, common: Broadcast) -> Callable:
@@ -247,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
     component of documents with the same set, or null.
     """
     docs = docs.select("doc_id", "text")
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, width))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
     signed = stored(docs.mapInArrow(_signatures(width, percent, common),
                                     "doc_id long, n_shingles long, set_key long, keys array<long>, bitmap binary"), "signatures")
     groups = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_key").agg(

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from salestats.llm.components import connected_components
-from salestats.llm.near_duplicates import folded, near_duplicate_groups, one_of_each_group, parity_bitmap
+from salestats.llm.near_duplicates import common_shingles, folded, near_duplicate_groups, one_of_each_group, parity_bitmap
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -104,3 +104,8 @@ def test_bitmaps_of_any_size_differ_by_no_more_bits_than_shingles():
         for b in range(a):
             differing = np.bitwise_count(folded(bitmaps[a], 512) ^ folded(bitmaps[b], 512)).sum()
             assert 0 < differing <= len(set(sets[a].tolist()) ^ set(sets[b].tolist()))
+
+
+def test_common_shingles_are_counted_in_all_texts(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat('made up words ', id) as text")
+    assert common_shingles(docs, 3).max() >= 6000
