@@ -7,7 +7,8 @@ enough share a shingle among their first ones, their prefixes.
 * Sets with the same prefix and size form a group, which is looked up once.
 * Groups that share a prefix shingle are candidates.  Their members stay
   candidates only if sizes and bitmaps allow the similarity: each differing
-  shingle changes at most one bit.  What stays forms small clusters.
+  shingle changes at most one bit.  Small outlines of the bitmaps are compared
+  first, whole ones for what is left.  What stays forms small clusters.
 * Members of a cluster are compared in blocks of bounded size by matrix
   products, which return one row per member instead of a row per pair.
 """
@@ -29,13 +30,14 @@ from salestats.llm.tables import documents
 from salestats.llm.words import hash_words, mixed, shingle_sets
 from salestats.session import stored
 
-#: Counters that all shingles share by their hash, to tell common ones.
+#: Counters that all shingles share by their hash.  The fuller its counter, the later a shingle comes in the order, so
+#: that few documents are looked up by common ones; the result does not depend on the order.
 COUNTERS = 1 << 17
-#: Share and least number of all texts that hold a common shingle.  Common shingles come last in the order, so that few
-#: documents are looked up by them; the result does not depend on which they are.
-COMMON_SHARE, COMMON_TEXTS = 0.0006, 3
 #: Fewest bits that tell whether an odd number of a set's shingles fall on them; larger sets have a bit per shingle or more.
 PARITY_BITS = 1024
+#: Fewest bits of a set's outline, and how many it has for each bit in which similar sets may differ.  Unrelated sets
+#: differ in about half of all bits, so three are enough to tell them apart.
+OUTLINE_BITS, OUTLINE_PER_DIFFERENCE = 256, 3
 #: Bounds of a block of members that one task compares.
 BLOCK_MEMBERS, BLOCK_SHINGLES = 1000, 1_000_000
 PRODUCT_COLUMNS = 2048
@@ -71,38 +73,41 @@ def folded(bitmap: bytes, size: int) -> np.ndarray:
     return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
 
 
+def outline(bitmap: bytes, size: int, percent: int) -> bytes:
+    """The bitmap of a set of ``size`` shingles, just large enough to tell unrelated sets from similar ones."""
+    differing = 2 * size * (100 - percent) // (100 + percent)
+    bits = max(OUTLINE_BITS, 1 << (OUTLINE_PER_DIFFERENCE * differing).bit_length())
+    return folded(bitmap, min(bits // 8, len(bitmap))).tobytes()
+
+
 def _counters(shingles: np.ndarray) -> np.ndarray:
     return (mixed(shingles) % np.uint64(COUNTERS)).astype(np.int64)
 
 
-def prefix(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+def prefix(shingles: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
     """The first shingles of a sorted set, rare ones first; any similar set has one of them in its own prefix.
 
-    ``common`` holds the frequency of common shingles by counter, and 0 for others.
+    ``counts`` tells how full each shingle's counter is.
     """
     length = len(shingles) - -(-percent * len(shingles) // 100) + 1
-    return shingles[np.argsort(common[_counters(shingles)], kind="stable")[:length]]
+    return shingles[np.argsort(counts[_counters(shingles)], kind="stable")[:length]]
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """In how many texts the shingles of each counter stand, over all texts; 0 where none of them is common."""
+    """In how many texts the shingles of each counter stand, over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, texts = np.zeros(COUNTERS, np.int64), 0
+        found = np.zeros(COUNTERS, np.int64)
         for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
             found += np.bincount(_counters(np.concatenate([np.empty(0, np.uint64), *_sets(batch["text"], width)])),
                                  minlength=COUNTERS)
-            texts += len(batch)
         used = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, COUNTERS)), pa.array(np.append(found[used], texts))],
-                                         names=["counter", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], names=["counter", "n"])
 
     rows = docs.where("text is not null").select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(
         F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(COUNTERS + 1, np.int64)
+    counts = np.zeros(COUNTERS, np.int64)
     counts[rows["counter"]] = rows["n"]
-    counts, texts = counts[:-1], counts[-1]
-    # Rare shingles fill all counters about alike; a common one stands out.
-    return np.where(counts - np.median(counts) >= max(COMMON_TEXTS, COMMON_SHARE * texts), counts, 0)
+    return counts
 
 
 def _signatures(width: int, percent: int, common: Broadcast) -> Callable:
@@ -110,14 +115,16 @@ def _signatures(width: int, percent: int, common: Broadcast) -> Callable:
         for batch in (part for whole in batches for part in byte_slices(whole, "text", SLICE_BYTES)):
             sets = _sets(batch["text"], width)
             keys = [prefix(s, percent, common.value).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+            bitmaps = [parity_bitmap(s) for s in sets]
             lists = pa.ListArray.from_arrays(
                 pa.array(np.cumsum([0] + [len(k) for k in keys]), pa.int32()),
                 pa.array(np.concatenate([np.empty(0, np.int64), *keys])))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([fingerprint(s) for s in sets], pa.int64()), lists,
-                 pa.array([parity_bitmap(s) for s in sets], pa.binary())],
-                names=["doc_id", "n_shingles", "set_key", "keys", "bitmap"])
+                 pa.array(bitmaps, pa.binary()),
+                 pa.array([outline(b, len(s), percent) for b, s in zip(bitmaps, sets)], pa.binary())],
+                names=["doc_id", "n_shingles", "set_key", "keys", "bitmap", "outline"])
     return run
 
 
@@ -255,9 +262,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
     docs = docs.select("doc_id", "text")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
     signed = stored(docs.mapInArrow(_signatures(width, percent, common),
-                                    "doc_id long, n_shingles long, set_key long, keys array<long>, bitmap binary"), "signatures")
+                                    "doc_id long, n_shingles long, set_key long, keys array<long>, bitmap binary, outline binary"),
+                    "signatures")
     groups = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "set_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap")).withColumn(
+        F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"), F.first("bitmap").alias("bitmap"),
+        F.first("outline").alias("outline")).withColumn(
         "prefix_id", F.xxhash64("n_shingles", "keys")), "groups")
     prefixes = groups.groupBy("prefix_id").agg(F.count("*").alias("sets"), F.first("keys").alias("keys"))
     entries = prefixes.select("prefix_id", "sets", F.explode("keys").alias("key"))
@@ -265,9 +274,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
     shared = entries.groupBy("key").agg(
         F.min("prefix_id").alias("low"), F.sum("sets").alias("n"), F.expr("bit_xor(xxhash64(prefix_id))").alias("ids")).where(
         "n > 1").groupBy("low", "n", "ids").agg(F.min("key").alias("key")).select("key")
-    candidates = entries.join(shared, "key").join(groups.select("prefix_id", "first_id", "n_shingles", "bitmap"), "prefix_id").groupBy(
-        "key").agg(F.collect_list(F.struct("first_id", "n_shingles", "bitmap")).alias("members"))
-    clusters = connected_components(candidates.select("members").mapInArrow(_possible_links(percent), "a long, b long"))
+    candidates = entries.join(shared, "key").join(groups.select("prefix_id", "first_id", "n_shingles", "outline"), "prefix_id").groupBy(
+        "key").agg(F.collect_list(F.struct("first_id", "n_shingles", "outline")).alias("members"))
+    links = _possible_links(percent)
+    roughly = connected_components(candidates.select("members").mapInArrow(links, "a long, b long"))
+    # Few sets are left, so their whole bitmaps can be compared before any text is sent.
+    rough = roughly.join(groups.select(F.col("first_id").alias("node"), "n_shingles", "bitmap"), "node").groupBy(
+        "component").agg(F.collect_list(F.struct("node", "n_shingles", "bitmap")).alias("members"))
+    clusters = connected_components(rough.select("members").mapInArrow(links, "a long, b long"))
 
     members = stored(clusters.join(groups.select(F.col("first_id").alias("node"), "set_key", "n_shingles"), "node"),
                      "members")
@@ -286,7 +300,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90) ->
              .join(reached.withColumnRenamed("node", "first_id"), "first_id", "left")
              .join(links, "first_id", "left")
              .select("n_shingles", "set_key", F.coalesce("component", "first_id").alias("component_id"), "n_links"))
-    return signed.drop("keys", "bitmap").join(found, ["n_shingles", "set_key"], "left").select(
+    return signed.drop("keys", "bitmap", "outline").join(found, ["n_shingles", "set_key"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"))
 

@@ -7,11 +7,17 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from salestats.llm.components import connected_components
-from salestats.llm.near_duplicates import common_shingles, folded, near_duplicate_groups, one_of_each_group, parity_bitmap
+from salestats.llm.near_duplicates import (common_shingles, folded, near_duplicate_groups, one_of_each_group, outline,
+                                           parity_bitmap, possible_links, prefix)
+from salestats.llm.words import hash_words, shingle_sets
 
 SCHEMA = "doc_id long, text string, component_id string"
 
 
+def _shingles(text):
+    return shingle_sets(hash_words([text.encode()]), 3)[0]
+
+
 def brute_force(rows, width, percent):
     sets = {}
     for i, text, _ in rows:
@@ -109,3 +115,25 @@ def test_bitmaps_of_any_size_differ_by_no_more_bits_than_shingles():
 def test_common_shingles_are_counted_in_all_texts(spark):
     docs = spark.range(6000).selectExpr("id as doc_id", "concat('made up words ', id) as text")
     assert common_shingles(docs, 3).max() >= 6000
+
+
+def test_outlines_of_bitmaps_still_tell_unrelated_sets_from_similar_ones():
+    random = np.random.default_rng(5)
+    for size, percent, most in ((300, 90, 32), (4000, 90, 256), (4000, 80, 512)):
+        base = random.integers(0, 1 << 63, size, dtype=np.uint64)
+        near = np.concatenate([base[size // 50:], random.integers(0, 1 << 63, size // 50, dtype=np.uint64)])
+        sets = [base, near, random.integers(0, 1 << 63, size, dtype=np.uint64)]
+        bitmaps = [outline(parity_bitmap(s), size, percent) for s in sets]
+        assert max(map(len, bitmaps)) <= most
+        a, b = possible_links(np.arange(3), np.array([size] * 3), bitmaps, percent)
+        assert list(zip(a, b)) == [(1, 0)]
+
+
+def test_documents_are_looked_up_by_their_rarest_shingles(spark):
+    # Made-up phrases, each in 10 of 20,000 texts: too few to be frequent, but enough to make many chance candidates.
+    docs = spark.range(20000).selectExpr("id as doc_id", """concat('p', id % 2000, ' q r ', array_join(
+        transform(sequence(1, 40), k -> concat('w', id, 'x', k)), ' ')) as text""")
+    counts = common_shingles(docs, 3)
+    for row in docs.where("doc_id % 100 = 0").collect():
+        phrase = _shingles(f"p{row.doc_id % 2000} q r")
+        assert not np.isin(prefix(np.sort(_shingles(row.text)), 90, counts), phrase).any()
