@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salestats.functions import series_math
 from salestats.operators import groups
 from salestats.operators import timeseries as ts
 from salestats.plans import baskets, current_lines, export_run, prepare, store_days
@@ -118,3 +119,11 @@ def test_verdicts_on_export_files(spark, data_root, tmp_path):
     rows = {r.test: r for r in export_run.export_analysis_run(spark, f"{data_root}/sf0.001").collect()}
     assert set(rows) == set(export_run.TESTS)
     assert rows["store_amount_kruskal"].verdict == (rows["store_amount_kruskal"].p_value < 0.05)
+
+
+def test_series_of_equal_length_share_their_smoothing_weights(monkeypatch):
+    first, second = np.sin(np.arange(230.0)), np.arange(230.0) % 7
+    series_math.stl(first)
+    monkeypatch.setattr(series_math, "_loess_weights", lambda *_: 1 / 0)
+    trend, seasonal, resid = series_math.stl(second)
+    assert np.allclose(trend + seasonal + resid, second) and np.abs(resid).max() < 1e-6
