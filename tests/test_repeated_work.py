@@ -1,8 +1,10 @@
 """Work that is done once, and rows that stay where they are."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from salestats.operators import cleaning
+from salestats.operators.sampling import sample_per_key
 
 
 @pytest.mark.parametrize("limit", [cleaning.REPEATED_KEYS_LIMIT, 0])
@@ -11,3 +13,15 @@ def test_distinct_rows_compares_whole_rows(spark, monkeypatch, limit):
     rows = [(1, "a", 1.0), (1, "a", 1.0), (1, "a", 2.0), (None, "a", 1.0), (None, "a", 1.0), (2, None, None), (3, "b", 0.5)]
     got = cleaning.distinct_rows(spark.createDataFrame(rows, "id long, k string, v double"), ["id", "k"])
     assert sorted(map(tuple, got.collect()), key=str) == sorted(set(rows), key=str)
+
+
+def test_samples_of_few_keys_shuffle_no_rows_to_find_their_size(spark):
+    rows = spark.range(1000).select((F.col("id") % 3).alias("k"), "id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sample_per_key(rows, ["k"], 20)
+        assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+        assert {r["k"]: r["count"] for r in got.groupBy("k").count().collect()} == {0: 20, 1: 20, 2: 20}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
