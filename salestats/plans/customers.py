@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salestats.plans.current_lines import latest_versions
 from salestats.plans.exploration import WALK_IN_CUSTOMER
+from salestats.session import stored
 from salestats.sources.tables import ticket_lines
 
 #: Days ahead for which a return is predicted.
@@ -67,14 +68,15 @@ def return_odds(sales: DataFrame) -> DataFrame:
     period just before it, so test probabilities use no sale of the test period.
     Where everyone or no one came back in that period, their share is the answer.
     """
-    days = sales.select("customer_id", "day").distinct()
+    # Both regressions read the days, and each reads its examples, many times.
+    days = stored(sales.select("customer_id", "day").distinct(), "customer-days")
     ends = days.agg(F.date_sub(F.max("day"), 2 * HORIZON - 1), F.date_sub(F.max("day"), HORIZON - 1), F.date_add(F.max("day"), 1)).first()
     assembler, parts = VectorAssembler(inputCols=FEATURES, outputCol="features"), []
     for kind, learn_at, predict_at in (("test", ends[0], ends[1]), ("future", ends[1], ends[2])):
         rows = _habits(days, predict_at)
         returned = F.col("returned") if kind == "test" else F.lit(None).cast("boolean")
-        past = assembler.transform(_habits(days.where(F.col("day") < F.lit(predict_at)), learn_at)).select(
-            "features", F.col("returned").cast("double").alias("label"))
+        habits = stored(_habits(days.where(F.col("day") < F.lit(predict_at)), learn_at), "customer-habits")
+        past = assembler.transform(habits).select("features", F.col("returned").cast("double").alias("label"))
         share = past.agg(F.avg("label")).first()[0]
         if share in (None, 0.0, 1.0):
             probability = F.lit(share or 0.0)

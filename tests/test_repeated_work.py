@@ -1,10 +1,13 @@
 """Work that is done once, and rows that stay where they are."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from salestats.operators import cleaning
 from salestats.operators.sampling import sample_per_key
+from salestats.plans.customers import return_odds
 
 
 @pytest.mark.parametrize("limit", [cleaning.REPEATED_KEYS_LIMIT, 0])
@@ -25,3 +28,12 @@ def test_samples_of_few_keys_shuffle_no_rows_to_find_their_size(spark):
         assert {r["k"]: r["count"] for r in got.groupBy("k").count().collect()} == {0: 20, 1: 20, 2: 20}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_return_odds_read_the_sales_once(spark):
+    # Made-up sales: customer i buys every i + 1 days.
+    sales = spark.createDataFrame([(dt.date(2024, 1, 1) + dt.timedelta(days=d), f"c{i}", 1.0) for i in range(60)
+                                   for d in range(0, 200, i + 1)], "day date, customer_id string, amount double")
+    odds = return_odds(sales)
+    assert odds.inputFiles() and "ExistingRDD" not in odds._jdf.queryExecution().executedPlan().toString()
+    assert odds.count() == 120
