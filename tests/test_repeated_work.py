@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salestats.operators import cleaning
+from salestats.operators.regression import cross_products
 from salestats.operators.sampling import sample_per_key
 from salestats.plans.customers import return_odds
 
@@ -30,6 +32,12 @@ def test_samples_of_few_keys_shuffle_no_rows_to_find_their_size(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_cross_products_leave_nulls_out(spark):
+    rows = spark.createDataFrame([(1.0, 2.0), (3.0, None), (None, 5.0), (-2.0, 4.0)], "a double, b double").repartition(3)
+    assert np.allclose(cross_products(rows, [F.col("a"), F.col("b")]), [[14.0, -6.0], [-6.0, 45.0]])
+    assert not cross_products(rows.where("a > 9"), [F.col("a")]).any()
+
+
 def test_return_odds_read_the_sales_once(spark):
     # Made-up sales: customer i buys every i + 1 days.
     sales = spark.createDataFrame([(dt.date(2024, 1, 1) + dt.timedelta(days=d), f"c{i}", 1.0) for i in range(60)
