@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salestats.operators import cleaning
 from salestats.operators.regression import cross_products
 from salestats.operators.sampling import sample_per_key
+from salestats.plans import run
 from salestats.plans.customers import return_odds
 
 
@@ -45,3 +46,12 @@ def test_return_odds_read_the_sales_once(spark):
     odds = return_odds(sales)
     assert odds.inputFiles() and "ExistingRDD" not in odds._jdf.queryExecution().executedPlan().toString()
     assert odds.count() == 120
+
+
+def test_metrics_take_written_store_profiles(spark):
+    # Made-up profile of one store; its folder of sales doesn't exist.
+    columns = ["n", "mean", "median", "std", "skew", "kurtosis", "p5", "p95", "shapiro_p_value", "spearman_rho",
+               "spearman_p_value", "ci_low", "ci_high", "reference_p_value"]
+    profiles = spark.range(7, 8).select(F.col("id").alias("store_id"), *[F.lit(float(i)).alias(c) for i, c in enumerate(columns)])
+    rows = dict(run.stage_tables(spark, "/nowhere", profiles))["store_profiles"]().collect()
+    assert {(r.subject, r.metric, r.value) for r in rows} == {("7", c, float(i)) for i, c in enumerate(columns)}
