@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from salestats.operators import cleaning
 from salestats.operators.regression import cross_products
 from salestats.operators.sampling import sample_per_key
-from salestats.plans import run
+from salestats.plans import prepare, run
 from salestats.plans.customers import return_odds
+from salestats.sources.tables import TICKET_LINES_SCHEMA
 
 
 @pytest.mark.parametrize("limit", [cleaning.REPEATED_KEYS_LIMIT, 0])
@@ -55,3 +56,31 @@ def test_metrics_take_written_store_profiles(spark):
     profiles = spark.range(7, 8).select(F.col("id").alias("store_id"), *[F.lit(float(i)).alias(c) for i, c in enumerate(columns)])
     rows = dict(run.stage_tables(spark, "/nowhere", profiles))["store_profiles"]().collect()
     assert {(r.subject, r.metric, r.value) for r in rows} == {("7", c, float(i)) for i, c in enumerate(columns)}
+
+
+@pytest.mark.parametrize("per_slice", [4, 1000])
+def test_lines_meet_their_customers_counts_without_a_shuffle(spark, monkeypatch, tmp_path, per_slice):
+    # Made-up lines: customer i has i lines and one without a sale time; two lines have no customer.
+    day = dt.datetime(2024, 5, 1)
+    customers = [f"c{i}" for i in range(12) for _ in range(i + 1)] + [None, None]
+    lines = [(n, None if c != customers[n - 1] and c else day, "WEB", "s", "p", 1, 0.1, 10.0, n, 1, c, None, None, None,
+              dt.date(1980, 1, 1), 1, day) for n, c in enumerate(customers)]
+    spark.createDataFrame(lines + lines[:5], TICKET_LINES_SCHEMA).write.parquet(str(tmp_path / "ticket_lines.parquet"))
+    plans = []
+
+    def recorded(parts, purpose, *args, **options):
+        plans.extend(part._jdf.queryExecution().executedPlan().toString() for part in parts)
+        return stored_parts(parts, purpose, *args, **options)
+
+    stored_parts, limit = prepare.stored_parts, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(prepare, "stored_parts", recorded)
+    monkeypatch.setattr(prepare, "CUSTOMERS_PER_SLICE", per_slice)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = prepare.prepared_sales(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
+    assert sorted((r.line_id, r.purchase_frequency) for r in table.collect()) == [
+        (n, int(c[1:]) if c else None) for n, c in enumerate(customers)]
+    assert prepare.distinct_valid_lines(spark, str(tmp_path)).columns == TICKET_LINES_SCHEMA.fieldNames()
