@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salestats.operators import cleaning
+from salestats.operators.groups import bootstrap_mean_ci
 from salestats.operators.regression import cross_products
 from salestats.operators.sampling import sample_per_key
 from salestats.plans import prepare, run
@@ -84,3 +85,10 @@ def test_lines_meet_their_customers_counts_without_a_shuffle(spark, monkeypatch,
     assert sorted((r.line_id, r.purchase_frequency) for r in table.collect()) == [
         (n, int(c[1:]) if c else None) for n, c in enumerate(customers)]
     assert prepare.distinct_valid_lines(spark, str(tmp_path)).columns == TICKET_LINES_SCHEMA.fieldNames()
+
+
+def test_bootstrap_counts_the_rows_once(spark):
+    rows = spark.range(300).selectExpr("id % 3 as k", "cast(id % 7 as double) as v")
+    got = bootstrap_mean_ci(rows, "v", ["k"], replicates=200)
+    assert got.inputFiles() and "Range (" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [(r.k, r.n, r.ci_low < r.mean < r.ci_high) for r in got.orderBy("k").collect()] == [(k, 100, True) for k in range(3)]
