@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salestats.operators import cleaning
+from salestats.operators import cleaning, normality
 from salestats.operators.groups import bootstrap_mean_ci
 from salestats.operators.regression import cross_products
 from salestats.operators.sampling import sample_per_key
-from salestats.plans import prepare, run
+from salestats.plans import exploration, prepare, run
 from salestats.plans.customers import return_odds
+from salestats.plans.model import amount_model
 from salestats.sources.tables import TICKET_LINES_SCHEMA
 
 
@@ -92,3 +93,20 @@ def test_bootstrap_counts_the_rows_once(spark):
     got = bootstrap_mean_ci(rows, "v", ["k"], replicates=200)
     assert got.inputFiles() and "Range (" not in got._jdf.queryExecution().executedPlan().toString()
     assert [(r.k, r.n, r.ci_low < r.mean < r.ci_high) for r in got.orderBy("k").collect()] == [(k, 100, True) for k in range(3)]
+
+
+def test_report_and_correlations_share_one_normality_test(spark, monkeypatch, tmp_path):
+    # Made-up lines of two stores and two channels.
+    day, rng = dt.datetime(2024, 5, 1), np.random.default_rng(3)
+    lines = [(n, day + dt.timedelta(days=n % 9), ("WEB", "APP")[n % 2], "s", "p", 1 + n % 3, float(rng.random()),
+              float(rng.integers(1, 9000)), n, n % 5 // 3, f"c{n % 40}", None, None, None, dt.date(1950 + n % 50, 1, 1), 1, day)
+             for n in range(200)]
+    spark.createDataFrame(lines, TICKET_LINES_SCHEMA).write.parquet(str(tmp_path / "ticket_lines.parquet"))
+    tested, routing = [], normality.normality_routing
+    monkeypatch.setattr(normality, "normality_routing", lambda *args: tested.append(args) or routing(*args))
+    report = exploration.exploration_report(spark, str(tmp_path))
+    assert len(tested) == 1 and report.where("section = 'normality'").count() == 6
+
+    design = amount_model(spark, str(tmp_path)).design
+    assert "xxhash64" not in design._jdf.queryExecution().executedPlan().toString()
+    assert design.where("is_train").count() == 140 and design.count() == 200
