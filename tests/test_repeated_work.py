@@ -83,6 +83,7 @@ def test_lines_meet_their_customers_counts_without_a_shuffle(spark, monkeypatch,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert plans and not any("SortMergeJoin" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
     assert sorted((r.line_id, r.purchase_frequency) for r in table.collect()) == [
         (n, int(c[1:]) if c else None) for n, c in enumerate(customers)]
     assert prepare.distinct_valid_lines(spark, str(tmp_path)).columns == TICKET_LINES_SCHEMA.fieldNames()
